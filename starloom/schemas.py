@@ -52,3 +52,8 @@ ORDERS_FACT = T.StructType([
     T.StructField("quantity", T.LongType()),
     T.StructField("invoicedate", T.TimestampNTZType()),
 ])
+
+ORDER_LINES_TEXT = T.StructType([
+    T.StructField(c, T.StringType())
+    for c in ("invoiceno", "stockcode", "quantity", "invoicedate", "customerid")
+])
