@@ -122,19 +122,23 @@ def clean_products(raw: DataFrame, strict_codes: bool = False) -> DataFrame:
     ``strict_codes``: exactly five digits and an optional capital), an
     upper-case description and a positive decimal price.  Text is cleaned
     before ranking.  Per day and description the greatest code wins; then per
-    day and code the smallest description, then the smallest price.
+    day and code the smallest description, then the smallest price.  Columns
+    a feed adds beyond the known ones ride along with the winning row.
     """
+    known = ("feed_date", "stockcode", "description", "unitprice")
+    extra = [c for c in raw.columns if c not in known]
     valid = (raw.where(product_reason(strict_codes).isNull())
              .select("feed_date",
                      F.trim("stockcode").alias("stockcode"),
                      clean_description("description").alias("description"),
-                     parse_price("unitprice").alias("unitprice"))
+                     parse_price("unitprice").alias("unitprice"),
+                     *extra)
              .distinct())
     top = valid.groupBy("feed_date", "description").agg(F.max("stockcode").alias("stockcode"))
     kept = valid.join(top, ["feed_date", "description", "stockcode"], "left_semi")
     return (kept.groupBy("feed_date", "stockcode")
-            .agg(F.min(F.struct("description", "unitprice")).alias("_b"))
-            .select("feed_date", "stockcode", "_b.description", "_b.unitprice"))
+            .agg(F.min(F.struct("description", "unitprice", *extra)).alias("_b"))
+            .select("feed_date", "stockcode", "_b.*"))
 
 
 def quarantine_products(raw: DataFrame) -> DataFrame:

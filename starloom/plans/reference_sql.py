@@ -34,6 +34,11 @@ def names() -> list[str]:
 
 def query(name: str) -> str:
     """One DuckDB statement computing ``name``."""
+    return compose(_read(name)[1], _read(name)[0])
+
+
+def compose(body: str, needs: tuple[str, ...] | list[str]) -> str:
+    """One DuckDB statement: ``body`` preceded by everything it needs."""
     order: list[str] = []
 
     def visit(n: str) -> None:
@@ -43,9 +48,10 @@ def query(name: str) -> str:
         if n not in order:
             order.append(n)
 
-    visit(name)
-    ctes = [f"{n} AS (\n{_read(n)[1]}\n)" for n in order[:-1]]
-    body = _read(name)[1]
+    for n in needs:
+        if n not in order:
+            visit(n)
+    ctes = [f"{n} AS (\n{_read(n)[1]}\n)" for n in order]
     if not ctes:
         return body
     if body.upper().startswith("WITH"):
