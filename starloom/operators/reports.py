@@ -24,6 +24,17 @@ def _grand(col: str) -> Column:
     return F.sum(col).over(Window.partitionBy())
 
 
+def percent(part: Column | str, total: Column | str) -> Column:
+    """``part / total * 100`` to three places, half away from zero; null for a zero total.
+
+    Operands are narrowed to ``decimal(20,2)`` first so the quotient keeps 14
+    decimal places and is rounded only once.
+    """
+    p = F.col(part) if isinstance(part, str) else part
+    t = F.col(total) if isinstance(total, str) else total
+    return F.round(F.try_divide(p.cast("decimal(20,2)") * 100, t.cast("decimal(20,2)")), 3)
+
+
 def current_prices(products_dim: DataFrame) -> DataFrame:
     return current_versions(products_dim).select("stockcode", "unitprice")
 
@@ -86,8 +97,7 @@ def revenue_by_country(fact: DataFrame, customer_dim: DataFrame, products_dim: D
             .select("country",
                     F.col("rc").cast("double").alias("revenue_contribution"),
                     F.col("total").cast("double").alias("total_revenue"),
-                    F.round(F.try_divide(F.col("rc") * 100, F.col("total")), 3)
-                    .cast("double").alias("contribution_percentage")))
+                    percent("rc", "total").cast("double").alias("contribution_percentage")))
 
 
 def revenue_by_region(fact: DataFrame, customer_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
@@ -95,8 +105,7 @@ def revenue_by_region(fact: DataFrame, customer_dim: DataFrame, products_dim: Da
                   .groupBy("region")
                   .agg(F.count(F.lit(1)).alias("customers"),
                        F.round(F.sum("revenue"), 2).cast(MONEY).alias("revenue")))
-    return per_region.withColumn(
-        "share", F.round(F.try_divide(F.col("revenue") * 100, _grand("revenue")), 3).cast("double"))
+    return per_region.withColumn("share", percent(F.col("revenue"), _grand("revenue")).cast("double"))
 
 
 def priced_lines(fact: DataFrame, customer_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
