@@ -164,6 +164,12 @@ def order_line_is_valid() -> Column:
 
 
 def customer_keys(customer_dim: DataFrame) -> DataFrame:
+    """Known customer ids.
+
+    The key checks carry no hint: adaptive execution measures the key set
+    at run time and broadcasts it only below the broadcast threshold,
+    keeping a shuffle join (with skew splitting) for larger dimensions.
+    """
     return customer_dim.select("customerid")
 
 

@@ -15,6 +15,7 @@ from starloom.operators.cleaning import (
 )
 from starloom.operators.facts import fact_rows
 from starloom.operators.scd import scd1_upsert, scd2_merge
+from starloom.session import shared_dir
 from starloom.sources.countries import country_lookup, read_countries
 from starloom.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, read_feed
 
@@ -44,7 +45,8 @@ def silver_products(spark: SparkSession, root: str, strict_codes: bool = False)
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    """An empty table the optimizer can see is empty and remove."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def customer_dim(spark: SparkSession, root: str, touch_unchanged: bool = True) -> DataFrame:
@@ -94,5 +96,15 @@ def current_products(spark: SparkSession, root: str) -> DataFrame:
     return current_versions(product_history(spark, root))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where a report reads the same gold input several times (a scalar
+    subquery and the main query), so the chain from bronze runs once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("invoicedate").isNotNull())

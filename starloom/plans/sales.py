@@ -58,16 +58,23 @@ def monthly_units_by_band(spark: SparkSession, root: str) -> DataFrame:
         "month", "product_group", "units")
 
 
+def _fact_and_history(spark: SparkSession, root: str):
+    """Fact and product history computed once, for reports that read them
+    several times."""
+    return (layers.materialize(layers.orders_fact(spark, root)),
+            layers.materialize(layers.product_history(spark, root)))
+
+
 def latest_month_products(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_month_products(layers.orders_fact(spark, root))
+    return reports.latest_month_products(layers.materialize(layers.orders_fact(spark, root)))
 
 
 def top_price_changes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    return reports.top_price_changes(layers.orders_fact(spark, root), layers.product_history(spark, root), k)
+    return reports.top_price_changes(*_fact_and_history(spark, root), k)
 
 
 def top_price_drops(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    return reports.top_price_drops(layers.orders_fact(spark, root), layers.product_history(spark, root), k)
+    return reports.top_price_drops(*_fact_and_history(spark, root), k)
 
 
 def top_products_by_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -143,7 +150,7 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
     Units per product come from a map-side combined aggregate, one row per
     product, so the figures are exact and the threshold is a scalar subquery.
     """
-    fact = layers.orders_fact(spark, root)
+    fact = layers.materialize(layers.orders_fact(spark, root))
     per_product = fact.groupBy("stockcode").agg(F.sum("quantity").alias("units"))
     total = fact.select(F.sum("quantity")).scalar()
     return per_product.where(F.col("units") >= total * F.lit(share)).select("stockcode", "units")
