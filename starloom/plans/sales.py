@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import reports
+from starloom.functions.dates import parse_invoice_time
+from starloom.functions.numbers import parse_quantity
+from starloom.operators import cleaning, reports
 from starloom.operators.facts import FACT_COLUMNS
 from starloom.operators.ranking import top_k_dense
 from starloom.plans import layers
@@ -154,3 +156,40 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
     per_product = fact.groupBy("stockcode").agg(F.sum("quantity").alias("units"))
     total = fact.select(F.sum("quantity")).scalar()
     return per_product.where(F.col("units") >= total * F.lit(share)).select("stockcode", "units")
+
+
+# ---------------------------------------------------------------- returns
+
+def cancelled_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation lines per invoice month and customer country.
+
+    Cancellations carry a ``C`` invoice prefix and negative quantities, so
+    the silver load drops them.  Distinct trimmed lines with a whole-number
+    quantity are counted once; ``units_returned`` is the negated sum.
+    Customers missing from the dimension count under a null country, and
+    lines whose time does not parse under a null month.
+    """
+    t = cleaning.trimmed_order_lines(layers.raw_orders(spark, root))
+    lines = (t.where(F.col("invoiceno").startswith("C") & F.col("customerid").isNotNull())
+             .select(*cleaning.ORDER_COLUMNS).distinct()
+             .withColumn("q", parse_quantity("quantity")).where(F.col("q").isNotNull()))
+    per = (lines.groupBy(F.trunc(parse_invoice_time("invoicedate"), "month").alias("month"), "customerid")
+           .agg(F.count(F.lit(1)).alias("lines"), (-F.sum("q")).alias("units_returned")))
+    dim = layers.customer_dim(spark, root).select("customerid", "country")
+    return (per.join(dim, "customerid", "left")
+            .groupBy("month", "country")
+            .agg(F.sum("lines").alias("lines"), F.sum("units_returned").alias("units_returned")))
+
+
+def customer_first_purchase_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from a customer's first order-line arrival to their first customer record.
+
+    Positive values mean orders arrived before the customer did.
+    """
+    first = (layers.raw_orders(spark, root)
+             .select(F.trim("customerid").alias("customerid"), "batch_hour")
+             .groupBy("customerid").agg(F.min("batch_hour").alias("first_order")))
+    dim = layers.customer_dim(spark, root).select("customerid", "record_insert_date")
+    return (dim.join(first, "customerid")
+            .select("customerid", "first_order", "record_insert_date",
+                    F.datediff("record_insert_date", F.to_date("first_order")).cast("bigint").alias("lag_days")))
