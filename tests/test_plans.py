@@ -32,4 +32,4 @@ def test_scan_prunes_columns_and_pushes_filters(spark, root):
 
 def test_top_customers_does_not_rank_the_whole_table_in_one_task(spark, root):
     text = plan(sales.top_customers_by_revenue(spark, root))
-    assert "TakeOrderedAndProject" in text or "Limit" in text
+    assert "WindowGroupLimit" in text
