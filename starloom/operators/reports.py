@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.products import price_band
-from starloom.operators.ranking import dense_rank_all, top_k_dense
+from starloom.operators.ranking import top_k_dense
 from starloom.operators.scd import OPEN_END, current_versions, versions_at
+from starloom.sources.sql import query
 
 MONEY = "decimal(18,2)"
 
@@ -56,10 +57,20 @@ def top_countries(customer_dim: DataFrame, k: int = 10) -> DataFrame:
             .select("country", "count_of_customers"))
 
 
+RANK_COUNTRIES_SQL = """
+SELECT country, count_of_customers,
+       dense_rank() OVER (ORDER BY count_of_customers DESC) AS rank
+FROM (SELECT country, count(*) AS count_of_customers FROM {customer_dim} GROUP BY country)
+"""
+
+
 def rank_countries(customer_dim: DataFrame) -> DataFrame:
-    """Every country with its customer count and dense rank."""
-    return (dense_rank_all(country_counts(customer_dim), "count_of_customers")
-            .select("country", "count_of_customers", "rank"))
+    """Every country with its customer count and dense rank, in SQL.
+
+    The window spans one row per country, a table bounded by the country
+    lookup, so ranking it in one task is cheap.
+    """
+    return query(customer_dim.sparkSession, RANK_COUNTRIES_SQL, customer_dim=customer_dim)
 
 
 def new_customers_by_month(customer_dim: DataFrame) -> DataFrame:
