@@ -257,6 +257,18 @@ def price_history(products_dim: DataFrame) -> DataFrame:
             .withColumn("price_change", (F.col("unitprice") - F.col("previous_unitprice")).cast("decimal(18,4)")))
 
 
+def price_volatility(products_dim: DataFrame) -> DataFrame:
+    """Per product: versions, how many changed the price, the price range,
+    and the first and current prices."""
+    h = price_history(products_dim)
+    return (h.groupBy("stockcode")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.count(F.when(F.col("price_change") != 0, 1)).alias("price_changes"),
+                 F.min("unitprice").alias("min_price"), F.max("unitprice").alias("max_price"),
+                 F.min_by("unitprice", "eff_start_date").alias("first_price"),
+                 F.max_by("unitprice", "eff_start_date").alias("current_price")))
+
+
 def price_changes_by_month(products_dim: DataFrame) -> DataFrame:
     h = price_history(products_dim).where(F.col("previous_unitprice").isNotNull())
     return (h.groupBy(F.trunc("eff_start_date", "month").alias("month"))

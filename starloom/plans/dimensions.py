@@ -59,6 +59,11 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_history(layers.product_history(spark, root))
 
 
+def price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how far each product's price has moved over its history."""
+    return reports.price_volatility(layers.product_history(spark, root))
+
+
 def price_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_changes_by_month(layers.product_history(spark, root))
 
