@@ -197,28 +197,39 @@ def monthly_units_by_band(fact: DataFrame, products_dim: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------- price changes
 
-def newest_invoice_date(fact: DataFrame) -> Column:
-    """The date of the newest invoice time in the fact, as a scalar subquery."""
-    return fact.select(F.to_date(F.max("invoicedate"))).scalar()
+def product_month_sales(fact: DataFrame) -> DataFrame:
+    """Units and latest invoice time per product and invoice month.
+
+    One row per product and month, far smaller than the fact, so reports that
+    need the newest invoice date and what sold around it read this instead.
+    """
+    return (fact.where(F.col("invoicedate").isNotNull())
+            .groupBy("stockcode", F.trunc("invoicedate", "month").alias("month"))
+            .agg(F.sum("quantity").alias("units"), F.max("invoicedate").alias("last_invoice")))
+
+
+def newest_invoice_date(monthly: DataFrame) -> Column:
+    """The date of the newest invoice time, as a scalar subquery."""
+    return monthly.select(F.to_date(F.max("last_invoice"))).scalar()
 
 
-def latest_month_products(fact: DataFrame) -> DataFrame:
-    """Products sold in the calendar month of the newest invoice."""
-    m = newest_invoice_date(fact)
-    return (fact.where(F.trunc("invoicedate", "month") == F.trunc(m, "month"))
-            .groupBy("stockcode").agg(F.sum("quantity").alias("units"))
+def latest_month_products(monthly: DataFrame) -> DataFrame:
+    """Products sold in the calendar month of the newest invoice, from
+    ``product_month_sales``."""
+    m = newest_invoice_date(monthly)
+    return (monthly.where(F.col("month") == F.trunc(m, "month"))
             .select("stockcode", m.alias("max_date"), "units"))
 
 
-def top_price_changes(fact: DataFrame, products_dim: DataFrame, k: int = 3) -> DataFrame:
+def top_price_changes(monthly: DataFrame, products_dim: DataFrame, k: int = 3) -> DataFrame:
     """The price-change report as first written: current minus last closed
     price for products sold in the latest month, largest first.
 
     Rises rank first; a product with no matching old version counts its
-    whole price.
+    whole price.  ``monthly`` is ``product_month_sales`` of the fact.
     """
-    m = newest_invoice_date(fact)
-    sold = latest_month_products(fact).select("stockcode")
+    m = newest_invoice_date(monthly)
+    sold = latest_month_products(monthly).select("stockcode")
     v = (products_dim.join(sold, "stockcode", "left_semi")
          .where(((F.col("eff_start_date") <= m) & (m <= F.col("eff_end_date")))
                 | (F.col("eff_end_date") == F.lit(OPEN_END))))
@@ -233,12 +244,13 @@ def top_price_changes(fact: DataFrame, products_dim: DataFrame, k: int = 3) -> D
     return top_k_dense(diff, "drop_diff", k).select("rank", "stockcode", "description", "drop_diff")
 
 
-def top_price_drops(fact: DataFrame, products_dim: DataFrame, k: int = 3) -> DataFrame:
+def top_price_drops(monthly: DataFrame, products_dim: DataFrame, k: int = 3) -> DataFrame:
     """The price-drop report as documented: for products sold in the latest
     month, the price in force on the newest invoice date minus the current
-    price, real drops only, largest first."""
-    m = newest_invoice_date(fact)
-    sold = latest_month_products(fact).select("stockcode")
+    price, real drops only, largest first.  ``monthly`` is
+    ``product_month_sales`` of the fact."""
+    m = newest_invoice_date(monthly)
+    sold = latest_month_products(monthly).select("stockcode")
     v = products_dim.join(sold, "stockcode", "left_semi")
     then = versions_at(v, m).select("stockcode", F.col("unitprice").alias("_then"))
     now = current_versions(v).select("stockcode", "description", F.col("unitprice").alias("_now"))

@@ -60,23 +60,26 @@ def monthly_units_by_band(spark: SparkSession, root: str) -> DataFrame:
         "month", "product_group", "units")
 
 
-def _fact_and_history(spark: SparkSession, root: str):
-    """Fact and product history computed once, for reports that read them
-    several times."""
-    return (layers.materialize(layers.orders_fact(spark, root)),
-            layers.materialize(layers.product_history(spark, root)))
+def _monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per product and month computed once, for reports that read them
+    several times (the newest invoice date and what sold in its month)."""
+    return layers.materialize(reports.product_month_sales(layers.orders_fact(spark, root)))
+
+
+def _monthly_and_history(spark: SparkSession, root: str):
+    return _monthly_sales(spark, root), layers.materialize(layers.product_history(spark, root))
 
 
 def latest_month_products(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_month_products(layers.materialize(layers.orders_fact(spark, root)))
+    return reports.latest_month_products(_monthly_sales(spark, root))
 
 
 def top_price_changes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    return reports.top_price_changes(*_fact_and_history(spark, root), k)
+    return reports.top_price_changes(*_monthly_and_history(spark, root), k)
 
 
 def top_price_drops(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    return reports.top_price_drops(*_fact_and_history(spark, root), k)
+    return reports.top_price_drops(*_monthly_and_history(spark, root), k)
 
 
 def top_products_by_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

@@ -65,9 +65,10 @@ def test_price_bands(spark):
 
 def test_price_change_reports_differ(spark):
     fact, _, products = star(spark)
-    changes = reports.top_price_changes(fact, products)
+    monthly = reports.product_month_sales(fact)
+    changes = reports.top_price_changes(monthly, products)
     assert rows(changes, "stockcode", "drop_diff", "rank") == [("A", -2.0, 3), ("B", 1.0, 2), ("C", 4.0, 1)]
-    drops = reports.top_price_drops(fact, products)
+    drops = reports.top_price_drops(monthly, products)
     assert rows(drops, "stockcode", "drop_diff", "rank") == [("A", 2.0, 1)]
 
 
