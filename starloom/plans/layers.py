@@ -14,7 +14,7 @@ from starloom.operators.cleaning import (
     clean_products,
 )
 from starloom.operators.facts import fact_rows
-from starloom.operators.scd import scd1_upsert, scd2_merge
+from starloom.operators.scd import current_versions, scd1_upsert, scd2_merge
 from starloom.session import shared_dir
 from starloom.sources.countries import country_lookup, read_countries
 from starloom.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, read_feed
@@ -91,8 +91,6 @@ def orders_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_products(spark: SparkSession, root: str) -> DataFrame:
-    from starloom.operators.scd import current_versions
-
     return current_versions(product_history(spark, root))
 
 

@@ -13,7 +13,7 @@ from starloom.streaming.orders import (
     start_order_fact_stream,
     start_units_by_hour_stream,
 )
-from starloom.streaming.sink import SnapshotSink, read_feed_stream
+from starloom.streaming.sink import SnapshotSink, read_feed_stream, start_sink
 
 __all__ = [
     "SnapshotSink",
@@ -22,5 +22,6 @@ __all__ = [
     "start_customer_dim_stream",
     "start_order_fact_stream",
     "start_product_dim_stream",
+    "start_sink",
     "start_units_by_hour_stream",
 ]

@@ -13,13 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom import schemas
 from starloom.operators.cleaning import clean_customers, clean_products
 from starloom.operators.scd import scd1_upsert, scd2_merge
-from starloom.streaming.sink import SnapshotSink
-
-
-def _start(stream: DataFrame, sink: SnapshotSink, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from starloom.streaming.sink import SnapshotSink, start_sink
 
 
 def start_customer_dim_stream(feed: DataFrame, lookup: DataFrame, table: str, checkpoint: str,
@@ -30,7 +24,7 @@ def start_customer_dim_stream(feed: DataFrame, lookup: DataFrame, table: str, ch
                            schemas.CUSTOMER_VALUES)
 
     sink = SnapshotSink(feed.sparkSession, table, schemas.CUSTOMER_DIM, merge)
-    return _start(feed, sink, checkpoint, available_now)
+    return start_sink(feed, sink, checkpoint, available_now)
 
 
 def start_product_dim_stream(feed: DataFrame, table: str, checkpoint: str,
@@ -40,4 +34,4 @@ def start_product_dim_stream(feed: DataFrame, table: str, checkpoint: str,
         return scd2_merge(stored, clean_products(batch), "stockcode", schemas.PRODUCT_VALUES)
 
     sink = SnapshotSink(feed.sparkSession, table, schemas.PRODUCT_HISTORY, merge)
-    return _start(feed, sink, checkpoint, available_now)
+    return start_sink(feed, sink, checkpoint, available_now)
