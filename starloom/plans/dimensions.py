@@ -43,6 +43,7 @@ def product_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_products(spark: SparkSession, root: str) -> DataFrame:
+    """The open version of every product: the current catalogue."""
     return layers.current_products(spark, root).select(*HISTORY_COLUMNS)
 
 
@@ -56,6 +57,7 @@ def price_as_of(spark: SparkSession, root: str, when: dt.date = PRICE_DATE) -> D
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product version beside the previous version's price and the change."""
     return reports.price_history(layers.product_history(spark, root))
 
 
@@ -65,10 +67,12 @@ def price_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of a version's start: price rises, cuts and unchanged prices."""
     return reports.price_changes_by_month(layers.product_history(spark, root))
 
 
 def last_closed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Product versions closed on the latest closing date of the whole history."""
     return scd.last_closed_versions(layers.product_history(spark, root)).select(*HISTORY_COLUMNS)
 
 
@@ -83,31 +87,38 @@ def product_changes_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorize_products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with each product's family code and inferred category."""
     return layers.product_categories(spark, root)
 
 
 def product_families(spark: SparkSession, root: str) -> DataFrame:
+    """Families by code with member count and the words all members share."""
     return families(catalogue(layers.silver_products(spark, root)))
 
 
 def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per inferred category: products and the least, mean and greatest price."""
     return reports.category_price_stats(layers.product_categories(spark, root))
 
 
 def product_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Current products with the rounded mean price and their price band."""
     return reports.product_price_bands(layers.product_history(spark, root)).select(
         "stockcode", "unitprice", "avg_unit_price", "product_group")
 
 
 def top_countries_by_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Countries with the most customers, ties kept within the top ``k`` counts."""
     return reports.top_countries(layers.customer_dim(spark, root), k)
 
 
 def rank_countries_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every country with its customer count and dense rank, largest first."""
     return reports.rank_countries(layers.customer_dim(spark, root))
 
 
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Customers first loaded per insert month and country."""
     return reports.new_customers_by_month(layers.customer_dim(spark, root))
 
 

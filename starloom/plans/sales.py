@@ -24,37 +24,45 @@ def order_fact_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue at current prices per customer, with the country."""
     return reports.customer_revenue(*_gold(spark, root)).select("customerid", "country", "units", "revenue")
 
 
 def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Customers with the highest revenue, ties kept within the top ``k`` values."""
     per_customer = reports.customer_revenue(*_gold(spark, root))
     return top_k_dense(per_customer, "revenue", k).select("rank", "customerid", "country", "revenue")
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per country at current prices, the total and each country's share."""
     return reports.revenue_by_country(*_gold(spark, root))
 
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer region with customers and each region's share."""
     return reports.revenue_by_region(*_gold(spark, root)).select("region", "customers", "revenue", "share")
 
 
 def monthly_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Units and current-price revenue per invoice month and country."""
     return reports.monthly_revenue_by_country(*_gold(spark, root)).select(
         "month", "country", "units", "revenue")
 
 
 def revenue_at_invoice_price(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per country at the price in force on each invoice's date."""
     return reports.revenue_at_invoice_price(*_gold(spark, root)).select(
         "country", "lines", "units", "revenue")
 
 
 def sales_by_price_band(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold by products above, at and below the mean current price."""
     return reports.sales_by_price_band(layers.orders_fact(spark, root), layers.product_history(spark, root))
 
 
 def monthly_units_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Units per invoice month and current price band."""
     return reports.monthly_units_by_band(layers.orders_fact(spark, root),
                                          layers.product_history(spark, root)).select(
         "month", "product_group", "units")
@@ -71,46 +79,57 @@ def _monthly_and_history(spark: SparkSession, root: str):
 
 
 def latest_month_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold in the month of the newest invoice, with their units."""
     return reports.latest_month_products(_monthly_sales(spark, root))
 
 
 def top_price_changes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Current minus last closed price for products sold in the latest month, top ``k`` ranks."""
     return reports.top_price_changes(*_monthly_and_history(spark, root), k)
 
 
 def top_price_drops(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The largest real price drops since the newest invoice date, top ``k`` ranks."""
     return reports.top_price_drops(*_monthly_and_history(spark, root), k)
 
 
 def top_products_by_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per country, the products with the most units, ties kept within the top ``k``."""
     return reports.top_products_by_country(layers.orders_fact(spark, root), layers.customer_dim(spark, root), k)
 
 
 def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: invoices, lines, units and first and last invoice times."""
     return reports.customer_purchase_summary(layers.orders_fact(spark, root))
 
 
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice and customer: lines, units, value at current prices and time."""
     return reports.invoice_totals(layers.orders_fact(spark, root), layers.product_history(spark, root))
 
 
 def invoice_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many invoices have each number of fact lines, with their units."""
     return reports.invoice_size_distribution(layers.orders_fact(spark, root))
 
 
 def product_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per current product: units, lines, invoices and distinct buyers."""
     return reports.product_sales_summary(layers.orders_fact(spark, root), layers.product_history(spark, root))
 
 
 def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Current products with no fact rows."""
     return reports.products_never_sold(layers.orders_fact(spark, root), layers.product_history(spark, root))
 
 
 def units_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per inferred category, with the number of products in it."""
     return reports.units_by_category(layers.orders_fact(spark, root), layers.product_categories(spark, root))
 
 
 def family_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and current-price revenue per product family."""
     return reports.family_sales(layers.orders_fact(spark, root), layers.product_categories(spark, root),
                                 layers.product_history(spark, root))
 

@@ -42,18 +42,22 @@ def drop_shared_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_invoices_report(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices recorded under more than one customer, with customers and raw lines."""
     return cleaning.shared_invoices(layers.raw_orders(spark, root)).select("invoiceno", "customers", "lines")
 
 
 def quarantine_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw customer rows that never reach silver, with the first reason and the row count."""
     return cleaning.quarantine_customers(layers.raw_customers(spark, root), layers.countries(spark, root))
 
 
 def quarantine_products(spark: SparkSession, root: str) -> DataFrame:
+    """Raw product rows failing validation, with the first failed rule and the row count."""
     return cleaning.quarantine_products(layers.raw_products(spark, root))
 
 
 def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trimmed order lines the silver load rejects, with the first failed check."""
     return cleaning.quarantine_order_lines(layers.raw_orders(spark, root), layers.customer_dim(spark, root),
                                            layers.product_history(spark, root))
 
