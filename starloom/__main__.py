@@ -29,7 +29,10 @@ def main(argv: list[str] | None = None) -> None:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName("starloom").getOrCreate()
+    spark = (SparkSession.builder.appName("starloom")
+             .config("spark.ui.enabled", "false")
+             .config("spark.sql.adaptive.enabled", "true")
+             .getOrCreate())
     if args.command == "load":
         from starloom.plans.warehouse import Warehouse
 
