@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written independently for DuckDB.
+"""DuckDB SQL for the jobs, written independently of the Spark code.
 
 Each ``sql/<name>.sql`` file is one SELECT over the raw feed tables
 (``country_ref``, ``customer_feed``, ``product_feed``, ``order_lines``) or
