@@ -145,13 +145,13 @@ def mix_sources(
 
     ``source_col`` is a source or an array of sources that share the document.  Sources in
     code-point order, null last, get ``weights`` in turn and share ``share`` times the words of
-    the corpus; none gets more than ``repeats`` times its own words.  Returns one row per input
-    row: the id, ``size`` in words, ``source_size`` and ``target`` (summed over the document's
-    sources), ``copies`` (0 to ``repeats``) and ``taken`` (copies times size).
+    the corpus; none gets more than ``repeats`` times its own words.  Adds to every row its
+    ``size`` in words, ``source_size`` and ``target`` (summed over the document's sources),
+    ``copies`` (0 to ``repeats``) and ``taken`` (copies times size).
 
     The order depends on seed, id and text, so reruns agree; repeated rows are taken together.
-    Null and empty texts have no words and take none.  Null ids are kept as they are.  Other columns are not
-    read, whatever they are called.  An empty table gives an empty result.  Only sums per
+    Null and empty texts have no words and take none.  All other columns stay;
+    ones named like an added column are replaced.  An empty table gives an empty result.  Only sums per
     membership pattern reach the driver, so sources have to be a catalogue, not a key.
     """
     member = F.col(source_col)
@@ -159,13 +159,14 @@ def mix_sources(
         member = F.array(member)
     member = F.when(F.size(member) > 0, F.array_sort(F.array_distinct(member))).otherwise(F.array(F.lit(None).cast("string")))
     key = F.shiftright(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 64 - DIGIT_BITS * DIGITS)
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        word_count(F.col(text_col)).alias("size"),
-        F.to_json(member, {"ignoreNullFields": "false"}).alias("pattern"),
-        key.bitwiseAND((1 << DIGIT_BITS * DIGITS) - 1).alias("key"),
+    measured = docs.withColumns(
+        {
+            "_size": word_count(F.col(text_col)),
+            "_pattern": F.to_json(member, {"ignoreNullFields": "false"}),
+            "_key": key.bitwiseAND((1 << DIGIT_BITS * DIGITS) - 1),
+        }
     )
-    rows = staged(rows, "sizes")
+    rows = staged(measured.select(F.col("_size").alias("size"), F.col("_pattern").alias("pattern"), F.col("_key").alias("key")), "sizes")
     names = {r.pattern: (tuple(json.loads(r.pattern)), r.size) for r in rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     patterns = dict(names.values())
     sources = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
@@ -179,10 +180,12 @@ def mix_sources(
     plan = [
         (name, sum(sizes[s] for s in p), sum(targets[s] for s in p), passes[name][0], cuts.get(name, 0)) for name, (p, _) in names.items()
     ]
-    plan = docs.sparkSession.createDataFrame(plan, "pattern string, source_size long, target double, whole int, cut long")
-    copies = F.col("whole") + (F.col("key") < F.col("cut")).cast("int")
-    mixed = rows.join(F.broadcast(plan), "pattern").withColumn("copies", copies)
-    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    plan = docs.sparkSession.createDataFrame(plan, "_pattern string, _source_size long, _target double, _whole int, _cut long")
+    copies = F.col("_whole") + (F.col("_key") < F.col("_cut")).cast("int")
+    added = {
+        "size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"), "copies": copies, "taken": copies * F.col("_size"),
+    }
+    return measured.join(F.broadcast(plan), "_pattern").withColumns(added).drop("_pattern", "_size", "_key", "_source_size", "_target", "_whole", "_cut")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
