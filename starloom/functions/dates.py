@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 # month/day/year hour:minute.  Month, day and hour take one or two digits,
 # the year four and the minute two; nothing may follow.
-INVOICE_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+
+
+def hour_of(t: Column) -> Column:
+    """The start of a zone-free time's hour, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def parse_invoice_time(c: Column | str) -> Column:

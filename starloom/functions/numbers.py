@@ -9,10 +9,10 @@ PRICE_TYPE = "decimal(18,4)"
 
 # A plain decimal number: optional sign, digits, optional fraction.  Commas,
 # exponents, words and blanks are not prices.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # An optional minus sign and ASCII digits only: 3.0, 1e3 and x are not counts.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_price(c: Column | str) -> Column:

@@ -19,7 +19,6 @@ from starloom.functions.text import (
     is_upper_text,
     map_aliases,
 )
-from starloom.operators.joins import bounded_broadcast
 from starloom.operators.scd import current_versions
 
 ORDER_COLUMNS = ("invoiceno", "stockcode", "quantity", "invoicedate", "customerid")
@@ -29,19 +28,17 @@ PRODUCT_SILVER = ("feed_date", "stockcode", "description", "unitprice")
 # Loose stock code rule: five consecutive digits anywhere in the code.
 LOOSE_CODE = "[0-9]{5}"
 # Strict stock code rule: exactly five digits and an optional capital letter.
-STRICT_CODE = "^[0-9]{5}[A-Z]?$"
+STRICT_CODE = r"^[0-9]{5}[A-Z]?\z"
 
 
 # ---------------------------------------------------------------- customers
 
 def country_keys(lookup: DataFrame) -> DataFrame:
-    """The lookup with one row per country name (smallest code on a clash),
-    marked for broadcast after a size check."""
-    one = (lookup.where(F.col("country").isNotNull())
+    """The lookup with one row per country name (smallest code on a clash)."""
+    return (lookup.where(F.col("country").isNotNull())
            .groupBy("country")
            .agg(F.min(F.struct("country_code", "region")).alias("_c"))
            .select("country", "_c.country_code", "_c.region"))
-    return bounded_broadcast(one)
 
 
 def _trimmed_customers(raw: DataFrame) -> DataFrame:
@@ -179,6 +176,15 @@ def product_keys(products_dim: DataFrame) -> DataFrame:
     return current_versions(products_dim).select("stockcode")
 
 
+def observed(obs: Observation) -> dict:
+    """Observed metrics, or nothing when the observed step never ran
+    (the optimizer drops steps over provably empty inputs)."""
+    try:
+        return obs.get
+    except Exception:
+        return {}
+
+
 @dataclass
 class OrderCleaning:
     """The silver order load: distinct valid lines, the collapsed silver
@@ -190,7 +196,7 @@ class OrderCleaning:
 
     def stage_counts(self) -> list[tuple[int, str, int]]:
         """(stage_order, stage, row_count), read after an action ran the load."""
-        return [(i + 1, name, int(obs.get["rows"])) for i, (name, obs) in enumerate(self.observations)]
+        return [(i + 1, name, int(observed(obs).get("rows") or 0)) for i, (name, obs) in enumerate(self.observations)]
 
 
 STAGES = ("input", "valid_quantity_and_customer", "distinct",
@@ -219,7 +225,10 @@ def clean_order_lines(raw: DataFrame, customer_dim: DataFrame, products_dim: Dat
 
     t = stage(trimmed_order_lines(raw), STAGES[0])
     valid = stage(t.where(order_line_is_valid()), STAGES[1])
-    distinct = stage(valid.select(*ORDER_COLUMNS).distinct(), STAGES[2])
+    # Lines are spread by all three keys of the fact, so one large customer or product is
+    # never one task; both aggregates below keep this partitioning.
+    spread = valid.select(*ORDER_COLUMNS).repartition("invoiceno", "stockcode", "customerid")
+    distinct = stage(spread.distinct(), STAGES[2])
     known_c = stage(distinct.join(customer_keys(customer_dim), "customerid", "left_semi"), STAGES[3])
     known_p = stage(known_c.join(product_keys(products_dim), "stockcode", "left_semi"), STAGES[4])
     lines = known_p.select("invoiceno", "stockcode",

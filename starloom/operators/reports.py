@@ -58,9 +58,9 @@ def top_countries(customer_dim: DataFrame, k: int = 10) -> DataFrame:
 
 
 RANK_COUNTRIES_SQL = """
-SELECT country, count_of_customers,
-       dense_rank() OVER (ORDER BY count_of_customers DESC) AS rank
-FROM (SELECT country, count(*) AS count_of_customers FROM {customer_dim} GROUP BY country)
+SELECT country, count(*) AS count_of_customers, dense_rank() OVER (ORDER BY count(*) DESC) AS rank
+FROM {customer_dim}
+GROUP BY country
 """
 
 

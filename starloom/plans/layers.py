@@ -102,7 +102,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def dated(df: DataFrame) -> DataFrame:
-    return df.where(F.col("invoicedate").isNotNull())

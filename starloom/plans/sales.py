@@ -154,9 +154,9 @@ def approx_buyers_per_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct customers per product; sketches stay exact while small."""
-    fact = layers.orders_fact(spark, root)
-    return fact.groupBy("stockcode").agg(_approx_distinct("customerid").alias("buyers"))
+    """Distinct customers per product: one count over distinct pairs, exact at any size."""
+    pairs = layers.orders_fact(spark, root).select("stockcode", "customerid").distinct()
+    return pairs.groupBy("stockcode").agg(F.count("customerid").alias("buyers"))
 
 
 def approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -188,11 +188,11 @@ def cancelled_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
     Cancellations carry a ``C`` invoice prefix and negative quantities, so
     the silver load drops them.  Distinct trimmed lines with a whole-number
     quantity are counted once; ``units_returned`` is the negated sum.
-    Customers missing from the dimension count under a null country, and
+    Lines without a customer, or with one missing from the dimension, count under a null country, and
     lines whose time does not parse under a null month.
     """
     t = cleaning.trimmed_order_lines(layers.raw_orders(spark, root))
-    lines = (t.where(F.col("invoiceno").startswith("C") & F.col("customerid").isNotNull())
+    lines = (t.where(F.col("invoiceno").startswith("C"))
              .select(*cleaning.ORDER_COLUMNS).distinct()
              .withColumn("q", parse_quantity("quantity")).where(F.col("q").isNotNull()))
     per = (lines.groupBy(F.trunc(parse_invoice_time("invoicedate"), "month").alias("month"), "customerid")

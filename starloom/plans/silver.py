@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import parse_invoice_time
+from starloom.functions.dates import hour_of, parse_invoice_time
 from starloom.operators import cleaning
 from starloom.plans import layers
 
@@ -83,7 +83,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of whole hours between invoice hour and arrival hour."""
     raw = layers.raw_orders(spark, root)
     t = raw.select("batch_hour", parse_invoice_time("invoicedate").alias("_t")).where(F.col("_t").isNotNull())
-    hours = F.timestamp_diff("HOUR", F.date_trunc("hour", "_t").cast("timestamp_ntz"), F.col("batch_hour"))
+    hours = F.timestamp_diff("HOUR", hour_of(F.col("_t")), F.col("batch_hour"))
     return (t.groupBy(hours.cast("bigint").alias("lateness_hours"))
             .agg(F.count(F.lit(1)).alias("lines")))
 

@@ -1,7 +1,7 @@
 -- needs: order_rows, customer_dim_scd1
 WITH l AS (
   SELECT DISTINCT invoiceno, stockcode, quantity, invoicedate, customerid FROM order_rows
-  WHERE starts_with(invoiceno, 'C') AND customerid IS NOT NULL
+  WHERE starts_with(invoiceno, 'C')
 ), q AS (
   SELECT *, TRY_CAST(quantity AS BIGINT) AS qty,
          date_trunc('month', CASE WHEN regexp_full_match(invoicedate,

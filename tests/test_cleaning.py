@@ -27,8 +27,8 @@ def customers(spark, data):
 
 
 def test_greatest_country_wins(spark, lookup):
-    out = cleaning.clean_customers(customers(spark, [("12394", "Belgium", D1), ("12394", "Denmark", D1)]), lookup)
-    assert rows(out, "customerid", "country", "country_code") == [("12394", "Denmark", "DNK")]
+    out = cleaning.clean_customers(customers(spark, [("70011", "France", D1), ("70011", "Spain", D1)]), lookup)
+    assert rows(out, "customerid", "country", "country_code") == [("70011", "Spain", "ESP")]
 
 
 def test_aliases_and_non_countries(spark, lookup):
@@ -79,14 +79,14 @@ def products(spark, data):
 
 def test_product_examples(spark):
     raw = products(spark, [
-        ("85092", "CANDY SPOT TEA COSY", "1.56"), ("85092", None, "1.52"),
-        ("79190A", "RETRO PLASTIC 70'S TRAY", "1.56"), ("79192A", "RETRO PLASTIC 70'S TRAY", "1.52"),
-        ("23236", "DOILEY BISCUIT TIN", "1.05"), ("23236", "DOILEY STORAGE TIN", "2.31")])
+        ("60001", "OAK STOOL", "7.10"), ("60001", None, "7.00"),
+        ("60012A", "GREEN WOOL HAT", "3.20"), ("60014A", "GREEN WOOL HAT", "3.40"),
+        ("60020", "COPPER KETTLE", "9.05"), ("60020", "COPPER LAMP", "8.31")])
     out = cleaning.clean_products(raw)
     assert rows(out, "stockcode", "description", "unitprice") == [
-        ("23236", "DOILEY BISCUIT TIN", Decimal("1.0500")),
-        ("79192A", "RETRO PLASTIC 70'S TRAY", Decimal("1.5200")),
-        ("85092", "CANDY SPOT TEA COSY", Decimal("1.5600"))]
+        ("60001", "OAK STOOL", Decimal("7.1000")),
+        ("60014A", "GREEN WOOL HAT", Decimal("3.4000")),
+        ("60020", "COPPER KETTLE", Decimal("9.0500"))]
 
 
 def test_product_codes_loose_and_strict(spark):
@@ -123,7 +123,7 @@ def test_product_quarantine_reasons(spark):
 
 def test_categories(spark):
     silver = spark.createDataFrame(
-        [(D1, "15034", "PAPER POCKET TRAVELING FAN", Decimal("1")), (D1, "15036", "ASSORTED COLOURS SILK FAN", Decimal("1")),
+        [(D1, "15034", "LARGE STRIPED KITE", Decimal("1")), (D1, "15036", "SMALL KITE", Decimal("1")),
          (D1, "20001", "RED TIN BOX", Decimal("1")), (D1, "20002", "BOX TIN BLUE", Decimal("1")),
          (D1, "30001", "CUP", Decimal("1")), (D1, "30002", "PLATE", Decimal("1")),
          (D1, "40001A", "BYE BYE SIGN", Decimal("1")),
@@ -132,14 +132,14 @@ def test_categories(spark):
         "feed_date date, stockcode string, description string, unitprice decimal(18,4)")
     cats = categorize_products(catalogue(silver))
     assert rows(cats, "stockcode", "product_code", "product_category") == [
-        ("15034", "1503", "FAN"), ("15036", "1503", "FAN"),
+        ("15034", "1503", "KITE"), ("15036", "1503", "KITE"),
         ("20001", "2000", "BOX TIN"), ("20002", "2000", "BOX TIN"),
         ("30001", "3000", "CUP"), ("30002", "3000", "PLATE"),
         ("40001A", "40001", "BYE SIGN"),
         ("50001", "5000", "A  B"), ("50002", "5000", "A  B")]
     fam = product_families(catalogue(silver))
     assert rows(fam, "product_code", "members", "common_words") == [
-        ("1503", 2, "FAN"), ("2000", 2, "BOX TIN"), ("3000", 2, None), ("40001", 1, "BYE SIGN"),
+        ("1503", 2, "KITE"), ("2000", 2, "BOX TIN"), ("3000", 2, None), ("40001", 1, "BYE SIGN"),
         ("5000", 2, "A  B")]
 
 
