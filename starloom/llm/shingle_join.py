@@ -31,6 +31,8 @@ from starloom.llm.staging import staged
 
 #: The share of shingles that the first look uses; more than 1 - similarity, or it shows nothing.
 SAMPLED = 0.32
+#: Text whose sampled shingles one task counts: some two million of them.
+LETTERS_PER_BUCKET = 50_000_000
 BLOCK = 1024
 
 
@@ -179,7 +181,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     source = keyed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
     kind = source.schema["id"].dataType.simpleString()
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    letters = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(4 * spark.sparkContext.defaultParallelism, int(letters // LETTERS_PER_BUCKET))
     schema = f"id {kind}, text_key bigint, text_check int, n_shingles bigint, set_key bigint, bucket int, shingles binary, place binary, owners binary"
     described = staged(source.select("id", *KEY, "text").mapInArrow(lambda b: _describe(b, size, buckets), schema), "sets")
     sets = described.where("bucket is null").select("id", *KEY, "n_shingles", "set_key")
