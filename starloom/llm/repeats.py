@@ -108,7 +108,8 @@ def _open(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) ->
             sent = np.zeros(len(names), bool)
             sent[order[lead]] = True
             bucket = (names % np.uint64(buckets)).astype(np.int64)
-            group = owner * (buckets + 1) + np.where(sent, bucket, buckets)
+            # the others repeat for certain: their places travel along without a name
+            group = (owner * buckets + np.where(sent, bucket, owner % buckets)) * 2 + ~sent
             chosen = np.flatnonzero(sent | (known & (weight < 2)))
             chosen = chosen[np.argsort(group[chosen], kind="stable")]
             begins = np.flatnonzero(np.r_[True, np.diff(group[chosen]) != 0])
@@ -117,29 +118,39 @@ def _open(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) ->
             cells = [chosen[a:b] for a, b in zip(begins, ends)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(which % (buckets + 1), pa.int32()),
-                    *(rows.column(k).take(pa.array(which // (buckets + 1))) for k in KEY),
-                    pa.array([names[c].tobytes() for c in cells], pa.binary()),
-                    pa.array([at[c].astype(np.int32).tobytes() for c in cells], pa.binary()),
-                    pa.array([known[c].tobytes() for c in cells], pa.binary()),
+                    pa.array(which // 2 % buckets, pa.int32()),
+                    *(rows.column(k).take(pa.array(which // 2 // buckets)) for k in KEY),
+                    pa.array([None if w % 2 else names[c].tobytes() for c, w in zip(cells, which)], pa.binary()),
+                    pa.array([np.where(known[c], ~at[c], at[c]).astype(np.int32).tobytes() for c in cells], pa.binary()),
                 ],
-                ["bucket", *KEY, "names", "at", "known"],
+                ["bucket", *KEY, "names", "at"],
             )
 
 
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
-    """The windows of one bucket that repeat."""
-    names = np.frombuffer(b"".join(rows["names"]), np.uint64)
-    known = np.frombuffer(b"".join(rows["known"]), bool)
+    """The windows of one bucket that repeat.
+
+    Places are stored inverted where a window is already known to repeat.
+    """
+    at = [np.frombuffer(a, np.int32) for a in rows["at"]]
+    named = rows["names"].notna().to_numpy()
+    names = np.frombuffer(b"".join(rows["names"][named]), np.uint64)
+    known = np.concatenate([np.zeros(0, np.int32), *(a for a, n in zip(at, named) if n)]) < 0
     order = np.argsort(names, kind="stable")
-    lead = np.flatnonzero(np.r_[True, names[order][1:] != names[order][:-1]])
-    sizes = np.diff(np.r_[lead, len(names)])
+    lead = np.flatnonzero(np.r_[True, names[order][1:] != names[order][:-1]][: len(names)])
     again = np.zeros(len(names), bool)
-    again[order] = np.repeat(np.add.reduceat(known[order].astype(np.int64) + 1, lead) > 1, sizes)
-    ends = np.cumsum(rows["names"].map(len).to_numpy() // 8)
-    at = [np.frombuffer(a, np.int32)[again[e - len(a) // 4 : e]].tobytes() for a, e in zip(rows["at"], ends)]
-    out = rows[KEY].assign(at=at)
-    return out[out["at"].map(bool)]
+    if len(lead):
+        total = np.add.reduceat(known[order].astype(np.int64) + 1, lead)
+        again[order] = np.repeat(total > 1, np.diff(np.r_[lead, len(names)]))
+    found, end = [], 0
+    for places, has_names in zip(at, named):
+        places = np.where(places < 0, ~places, places)
+        if has_names:
+            end += len(places)
+            places = places[again[end - len(places) : end]]
+        found.append(places.tobytes())
+    out = rows[KEY].assign(at=found)
+    return out[out["at"].map(len) > 0]
 
 
 def repeated_windows(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
@@ -170,13 +181,9 @@ def repeated_windows(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
     total = variants.agg(F.sum("p.size")).first()[0] or 0
     buckets = int(total // WINDOWS_PER_BUCKET) + spark.sparkContext.defaultParallelism
     cells = source.join(opened, KEY).mapInArrow(
-        lambda b: _open(b, windows, buckets), "bucket int, text_key bigint, text_check int, names binary, at binary, known binary"
+        lambda b: _open(b, windows, buckets), "bucket int, text_key bigint, text_check int, names binary, at binary"
     )
-    cells = staged(cells, "cells")
-    # windows that a batch already knew to repeat need no counting
-    settled = cells.where(F.col("bucket") == buckets).select(*KEY, "at")
-    counted = cells.where(F.col("bucket") < buckets).groupBy("bucket").applyInPandas(_count, "text_key bigint, text_check int, at binary")
-    single = settled.unionByName(counted)
+    single = cells.groupBy("bucket").applyInPandas(_count, "text_key bigint, text_check int, at binary")
     return (
         whole.unionByName(single, allowMissingColumns=True)
         .groupBy(*KEY)
