@@ -92,6 +92,16 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int
     return count, -first, last
 
 
+def _widest(found: list[tuple]) -> list[tuple]:
+    """Matches (text, license, words, coverage, start, end) without those inside one of more words."""
+    kept: list[tuple] = []
+    for match in sorted(set(found), key=lambda f: (f[0], f[4], -f[5], -f[2], f[1])):
+        inside = kept and kept[-1][0] == match[0] and match[5] <= kept[-1][5] and match[2] < kept[-1][2]
+        if not inside:
+            kept.append(match)
+    return kept
+
+
 def _scan(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> Iterator[pa.RecordBatch]:
     kinds = [("license", pa.string()), ("matched_words", pa.int64()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]
     for batch in batches:
@@ -116,7 +126,7 @@ def _scan(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> Iter
                         a, b = words.first[text] + first, words.first[text] + last
                         span = int(words.starts[a] - begins[text]), int(words.ends[b] - begins[text])
                         found.append((text, index.names[template], count, count / len(index.words[template]), *span))
-            found = list(dict.fromkeys(found))
+            found = _widest(found)
             owners = rows.column("id").take(pa.array([f[0] for f in found], pa.int64()))
             columns = [pa.array([f[i + 1] for f in found], k) for i, (_, k) in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([owners, *columns], ["id", *(n for n, _ in kinds)])
@@ -127,7 +137,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row for each place where at least ``least`` of a template's words stand in order:
     the id, ``license``, ``matched_words``, ``coverage`` and the matched byte range ``start`` to
-    ``end`` of the UTF-8 text.  Templates need three words or more.
+    ``end`` of the UTF-8 text.  A match inside a longer one is left out.  Templates need three words or more.
 
     Null and empty texts match nothing.  Repeated rows are reported each; null ids are kept.
     Other columns are not read.  An empty table gives an empty result.

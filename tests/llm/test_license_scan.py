@@ -6,12 +6,13 @@ from starloom.llm.license_scan import TEMPLATES, scan_licenses
 def test_coverage_and_spans(spark):
     mit = TEMPLATES["MIT text"]
     changed = mit.replace("free of charge, ", "").replace("sublicense", "rent").upper()
-    texts = ["é " * 40 + "released under\nthe MIT license!", changed, None, "", "licensed under the sun", f"x {mit} y {mit}", mit[: len(mit) // 2]]
+    texts = ["é " * 40 + "released under\nthe MIT license!", changed, None, "", "licensed under the sun", f"x {mit} y {mit}", mit[: len(mit) // 2], "Licensed under CC BY-NC 4.0."]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id int, text string, license string")
     got = {}
     for r in scan_licenses(docs).collect():
         got.setdefault(r.doc_id, []).append(r)
-    assert set(got) == {0, 1, 5}
+    assert set(got) == {0, 1, 5, 7}
+    assert [r.license for r in got[7]] == ["CC-BY-NC-4.0"]
     assert (got[0][0].license, got[0][0].coverage) == ("MIT", 1.0)
     assert texts[0].encode()[got[0][0].start : got[0][0].end] == b"released under\nthe MIT license"
     assert got[1][0].license == "MIT text" and 0.9 < got[1][0].coverage < 1
