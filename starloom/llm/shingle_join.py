@@ -210,23 +210,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _links(full: DataFrame, percent: int) -> DataFrame:
     """Links that connect all sets at least ``percent`` % alike, as pairs of set keys."""
-    single = full.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    single = full.select("set_key", F.explode("shingles").alias("shingle"))
     lists_ = staged(single.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_key").alias("owner")), "lists")
     alone = lists_.where("length = 1").groupBy(F.col("owner").alias("set_key")).agg(F.count("*").alias("lonely"))
     spare = F.col("n") - least_overlap(F.col("n"), percent) - F.coalesce("lonely", F.lit(0))
     hopeful = full.select("set_key", F.size("shingles").alias("n")).join(alone, "set_key", "left").select("set_key", "n", spare.alias("spare")).where("spare >= 0")
-    hopeful = staged(hopeful, "hopeful")
-    met = single.drop("n").join(hopeful, "set_key").join(lists_.where("length > 1").select("shingle", "length"), "shingle")
+    hopeful = full.join(staged(hopeful, "hopeful"), "set_key")
+
+    def met(sets: DataFrame) -> DataFrame:
+        """The shingles that these sets share with others; sets are joined whole and only then taken apart."""
+        apart = sets.select("set_key", "n", "spare", F.explode("shingles").alias("shingle"))
+        return apart.join(lists_.where("length > 1").select("shingle", "length"), "shingle")
 
     # subsets are cheaper than lists while there are fewer of them than entries to scan
     scanned = lists_.where("length > 1").agg(F.sum(F.col("length") * F.col("length")) / F.sum("length")).first()[0] or 1.0
     large = 1
     while sum(comb(large, c) for c in subset_sizes(large, percent)) <= (large - -(-percent * large // 100) + 1) * scanned:
         large += 1
-    small = met.where(F.col("n") < large).groupBy("set_key", "n").agg(F.collect_list("shingle").alias("met"))
+    small = met(hopeful.where(F.col("n") < large)).groupBy("set_key", "n").agg(F.collect_list("shingle").alias("met"))
     by_subset = small.mapInArrow(lambda b: _subsets(b, percent), "meet bigint, set_key bigint")
     rarest = Window.partitionBy("set_key").orderBy("length", "shingle")
-    by_list = met.where(100 * F.col("n") >= percent * large).withColumn("rank", F.row_number().over(rarest))
+    by_list = met(hopeful.where(100 * F.col("n") >= percent * large)).withColumn("rank", F.row_number().over(rarest))
     by_list = by_list.where("rank <= spare + 1").select(F.col("shingle").alias("meet"), "set_key")
     meets = staged(by_subset.unionByName(by_list), "meets")
 
