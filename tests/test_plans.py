@@ -23,11 +23,14 @@ def test_no_python_udfs(spark, root, job):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, root):
-    df = silver.clean_order_feed(spark, root).where(F.col("invoiceno") == "536365")
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_scan_prunes_columns(spark, root):
+    text = plan(silver.clean_order_feed(spark, root))
     assert "ReadSchema: struct<invoiceno:string,stockcode:string,quantity:string,invoicedate:string,customerid:string>" in text
-    assert "PushedFilters" in text
+
+
+def test_a_filter_on_the_feed_day_reaches_the_scan(spark, root):
+    one_day = silver.clean_customer_feed(spark, root).where(F.col("feed_date") == F.lit("2025-01-01").cast("date"))
+    assert "EqualTo(feed_date,2025-01-01)" in plan(one_day)
 
 
 def test_top_customers_does_not_rank_the_whole_table_in_one_task(spark, root):
