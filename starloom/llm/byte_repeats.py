@@ -54,7 +54,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     called.  An empty table gives an empty result.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_windows(source, "text", Windows("byte", length, 32 if length > 64 else 2))
+    gram = 1 << max(0, ((length - 1) // 2).bit_length() - 1)  # long grams seldom meet by chance
+    runs = repeated_windows(source, "text", Windows("byte", length, gram))
     kind = source.schema["id"].dataType.simpleString()
     joined = keyed(source, "text").join(runs, KEY, "left").select("id", "text", "runs", "at")
     return joined.mapInArrow(
