@@ -26,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.sequences import Words, inside, lists, names_at, sliding_min, slices, window_names
+from starloom.llm.sequences import Words, inside, lists, mix, names_at, sliding_min, slices, window_names
 from starloom.llm.staging import staged
 
 KEY = ["text_key", "text_check"]
 #: Windows that one task counts at a time.
 WINDOWS_PER_BUCKET = 2_000_000
+#: Windows around one gram that stay together; more are dealt to several buckets.
+WINDOWS_PER_GRAM = 1 << 16
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
@@ -88,14 +90,27 @@ def _cut(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.Rec
             )
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Places as steps from one to the next: neighbours are all alike, and compress to almost nothing."""
+    return np.diff(places, prepend=0).astype(np.int32).tobytes()
+
+
+def _unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64)
+
+
 def _open(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The windows of the given pieces, by bucket of their name; one entry per name, text and batch."""
+    """The windows of the given pieces, by bucket; one entry per name, text and batch.
+
+    Equal windows share their gram, which picks the bucket, so that a piece travels as one cell.
+    Only around a crowded gram does the window's own name pick one of several buckets.
+    """
     for batch in batches:
         for rows, texts in slices(batch, "text"):
             tokens, first = windows.tokens(texts)
             grams = window_names(tokens, windows.gram)
-            pieces = [(t, p["start"], p["size"], p["copies"]) for t, ps in enumerate(rows.column("pieces").to_pylist()) for p in ps]
-            text, start, size, copies = np.array(pieces, np.int64).T
+            pieces = [(t, *p.values()) for t, ps in enumerate(rows.column("pieces").to_pylist()) for p in ps]
+            text, start, size, copies, gram, splits = np.array(pieces, np.int64).T
             at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
             owner, weight = np.repeat(text, size), np.repeat(np.minimum(copies, 2), size)
             names = names_at(grams, windows.gram, windows.length, at + first[owner])
@@ -107,7 +122,8 @@ def _open(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) ->
             known[order] = np.repeat(total > 1, np.diff(np.r_[lead, len(names)]))
             sent = np.zeros(len(names), bool)
             sent[order[lead]] = True
-            bucket = (names % np.uint64(buckets)).astype(np.int64)
+            split = names % np.repeat(splits, size).astype(np.uint64)
+            bucket = (mix(np.repeat(gram, size).astype(np.uint64) + split) % np.uint64(buckets)).astype(np.int64)
             # the others repeat for certain: their places travel along without a name
             group = (owner * buckets + np.where(sent, bucket, owner % buckets)) * 2 + ~sent
             chosen = np.flatnonzero(sent | (known & (weight < 2)))
@@ -121,7 +137,7 @@ def _open(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) ->
                     pa.array(which // 2 % buckets, pa.int32()),
                     *(rows.column(k).take(pa.array(which // 2 // buckets)) for k in KEY),
                     pa.array([None if w % 2 else names[c].tobytes() for c, w in zip(cells, which)], pa.binary()),
-                    pa.array([np.where(known[c], ~at[c], at[c]).astype(np.int32).tobytes() for c in cells], pa.binary()),
+                    pa.array([_packed(2 * at[c] + known[c]) for c in cells], pa.binary()),
                 ],
                 ["bucket", *KEY, "names", "at"],
             )
@@ -130,25 +146,25 @@ def _open(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) ->
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
     """The windows of one bucket that repeat.
 
-    Places are stored inverted where a window is already known to repeat.
+    Places are stored doubled, plus one where a window is already known to repeat.
     """
-    at = [np.frombuffer(a, np.int32) for a in rows["at"]]
+    at = [_unpacked(a) for a in rows["at"]]
     named = rows["names"].notna().to_numpy()
     names = np.frombuffer(b"".join(rows["names"][named]), np.uint64)
-    known = np.concatenate([np.zeros(0, np.int32), *(a for a, n in zip(at, named) if n)]) < 0
+    known = np.concatenate([np.zeros(0, np.int64), *(a for a, n in zip(at, named) if n)]) % 2
     order = np.argsort(names, kind="stable")
     lead = np.flatnonzero(np.r_[True, names[order][1:] != names[order][:-1]][: len(names)])
     again = np.zeros(len(names), bool)
     if len(lead):
-        total = np.add.reduceat(known[order].astype(np.int64) + 1, lead)
+        total = np.add.reduceat(known[order] + 1, lead)
         again[order] = np.repeat(total > 1, np.diff(np.r_[lead, len(names)]))
     found, end = [], 0
     for places, has_names in zip(at, named):
-        places = np.where(places < 0, ~places, places)
+        places = places // 2
         if has_names:
             end += len(places)
             places = places[again[end - len(places) : end]]
-        found.append(places.tobytes())
+        found.append(_packed(places))
     out = rows[KEY].assign(at=found)
     return out[out["at"].map(len) > 0]
 
@@ -157,7 +173,7 @@ def repeated_windows(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
     """Where repeated windows start, per distinct text that has any.
 
     Returns ``text_key`` and ``text_check`` (see ``keyed``), ``runs`` of neighbouring windows
-    (first start, number) and ``at``, the starts of single ones as packed 32-bit numbers.
+    (first start, number) and ``at``, the packed starts of single ones.
     ``covered`` turns both into ranges of tokens.
     """
     spark = docs.sparkSession
@@ -177,7 +193,9 @@ def repeated_windows(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
     copied = variants.where("copies > 1").select("gram", "content")
     whole = whole.unionByName(shared.where("mixed").join(copied, ["gram", "content"]).select(*KEY, run.alias("run")))
 
-    opened = variants.select("p.*", "copies").groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "copies")).alias("pieces"))
+    crowded = variants.groupBy("gram").agg(F.ceil(F.sum("p.size") / WINDOWS_PER_GRAM).alias("crowd")).where("crowd > 1")
+    dealt = variants.join(crowded, "gram", "left").select("p.*", "copies", "gram", F.coalesce("crowd", F.lit(1)).alias("splits"))
+    opened = dealt.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "copies", "gram", "splits")).alias("pieces"))
     total = variants.agg(F.sum("p.size")).first()[0] or 0
     buckets = int(total // WINDOWS_PER_BUCKET) + spark.sparkContext.defaultParallelism
     cells = source.join(opened, KEY).mapInArrow(
@@ -194,7 +212,7 @@ def repeated_windows(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
 def covered(runs: list[dict] | None, at: list[bytes] | None, length: int) -> list[tuple[int, int]]:
     """The tokens that repeated windows cover, as separate ascending ranges."""
     wide = np.array([(r["start"], r["start"] + r["size"] - 1) for r in runs or ()], np.int64).reshape(-1, 2)
-    single = np.frombuffer(b"".join(at or ()), np.int32).astype(np.int64)
+    single = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, at or ())])
     start, end = np.r_[wide[:, 0], single], np.r_[wide[:, 1], single] + length
     if not len(start):
         return []

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from starloom.llm import repeats
 from starloom.llm.byte_repeats import remove_repeated_bytes
 from starloom.llm.word_repeats import remove_repeated_passages
 
@@ -58,6 +59,14 @@ def test_bytes_match_a_count_of_every_string(spark, length):
         assert (bytes(got[i].kept), got[i].n_removed, len(got[i].spans), got[i].n_bytes) == (bytes(kept), len(gone), runs, len((texts[i] or "").encode()))
 
 
+def test_crowded_grams_are_dealt_to_several_buckets(spark, monkeypatch):
+    texts = made_up_texts()
+    docs = spark.createDataFrame([(i, t, "clash", "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    monkeypatch.setattr(repeats, "WINDOWS_PER_GRAM", 3)
+    got = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs, length=20).collect()}
+    assert got == {i: len(gone) for i, (_, gone) in enumerate(kept_tokens([(t or "").encode().split() for t in texts], 20))}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).count() == 0
