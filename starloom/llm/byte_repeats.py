@@ -1,11 +1,10 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-This finds what a suffix array over the whole corpus would show, suffixes that agree on
-their first ``length`` bytes, by refining buckets.  Suffixes start in buckets of short
-grams.  Each round joins a suffix's bucket with the bucket at a later offset, which doubles
-the bytes it stands for; the later bucket was refined in the round before, so every update
-is reused.  Buckets are named by content, which lets every task refine its own texts, and
-Spark only has to find the buckets with more than one suffix.
+Suffixes that agree on their first ``length`` bytes are found by the naming step of bucket
+refinement: a suffix's bucket and the bucket at a later offset together name a bucket of
+twice the depth.  Buckets are named by content, so every task refines its own texts and no
+suffix array is built or sorted across the corpus; Spark finds the buckets with more than one
+suffix, for runs of neighbouring suffixes at once (see ``repeats``).
 """
 
 from __future__ import annotations
