@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: One word four times in a row or more.  Possessive, so that long runs need no deep stack.
+STUTTER = rf"(?<![^{SPACE}])([^{SPACE}]++)(?:[{SPACE}]++\1(?![^{SPACE}])){{3,}}+"
 
 #: Phrases of page furniture; a short line that has one is not prose.
 FURNITURE = r"(?i)\b(cookie policy|enable javascript|sign in|log in|subscribe now|click here|read more|skip to content|terms of use|lorem ipsum)\b"
@@ -70,15 +72,15 @@ def good_line(line: Column) -> Column:
 
     It fails as unpunctuated (twelve words or more without a punctuation mark), as navigation
     (a tenth of its words are bare separators, or it is short and holds page furniture) or as
-    boilerplate (a third of its words end in symbols or in repeated exclamation marks, or one
-    word comes four times in a row).
+    boilerplate (a third of its words end in symbols or in repeated exclamation marks, or a third
+    stand in runs of one word four times or more).
     """
     n = _count(line, WORD)
     unpunctuated = (n >= 12) & ~line.rlike(r"\p{P}")
     bars = _count(line, rf"(?<![^{SPACE}])[|>»•·/]+(?![^{SPACE}])")
     navigation = (10 * bars >= n) & (bars > 1) | (n < 12) & line.rlike(FURNITURE)
     noise = _count(line, rf"(?:[#*$%&<>~^=_]{{2,}}|!!+)(?![^{SPACE}])")
-    stutter = line.rlike(rf"(?<![^{SPACE}])({WORD})(?:[{SPACE}]+\1){{3}}(?![^{SPACE}])")
+    stutter = line.rlike(STUTTER) & (3 * (n - _count(F.regexp_replace(line, STUTTER, ""), WORD)) >= n)
     return ~(unpunctuated | navigation | (3 * noise >= n) | stutter)
 
 

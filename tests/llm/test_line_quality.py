@@ -37,3 +37,13 @@ def test_line_rules(spark):
     assert got[0].kept and got[0].clean_text == prose
     assert not got[1].kept and got[1].n_lost_words == got[1].n_words
     assert judge(docs.limit(0)).count() == 0
+
+
+def test_stutter_weighs_against_the_length_of_the_line(spark):
+    prose = [f"{w[0]}{i}{w[1:]}" for i in range(9) for w in PROSE.split()]
+    texts = [" ".join([*prose[:70], "the the the the", *prose[70:]]), f"the the the the {PROSE}", "no no no no, never", "no no no no never, ever", f"{'so ' * 20000}it goes.", "an and an and an and, an ant an ant"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r for r in judge(docs).collect()}
+    assert got[0].kept
+    assert [i for i in got if got[i].clean_text == texts[i]] == [0, 1, 2, 5]
+    assert all(got[i].n_lost_words == got[i].n_words for i in (3, 4))
