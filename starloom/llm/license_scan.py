@@ -1,8 +1,8 @@
 """Find license texts and notices in documents, with how much of each is there and where.
 
-Templates are cut into runs of words, and a winnowed few of their hashes go into an inverted
-index small enough for every task.  A document that meets the index is aligned with the
-template it points to, in a narrow band around the diagonal they share.
+Templates are cut into runs of words, and their hashes go into an inverted index small enough
+for every task.  Where a document meets the index, the stretches it shares with a template are
+chained in order, whatever stands between them, and the changed parts are aligned word by word.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.sequences import Words, slices, sliding_min, window_names
+from starloom.llm.sequences import Words, slices, window_names
 
 #: Standard notices, by SPDX identifier; short references and the wording of license texts.
 TEMPLATES = {
@@ -49,47 +49,85 @@ TEMPLATES = {
     ),
 }
 
-GRAM, WINDOW, BAND = 3, 2, 6
+GRAM, SLACK = 3, 6
 #: Lower-cases A-Z and turns ASCII punctuation into spaces, byte for byte, so positions stay.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 class Index:
-    """Winnowed word runs of the templates: which template has them, and where."""
+    """Word runs of the templates: which template has them, and where."""
 
     def __init__(self, templates: Mapping[str, str]):
         self.names = list(templates)
-        self.words, entries = [], []
-        for t, text in enumerate(templates.values()):
-            words = Words([text.encode().translate(_PLAIN)]).names()
-            grams = window_names(words, GRAM)
-            chosen = np.flatnonzero(np.isin(grams, sliding_min(grams, min(WINDOW, len(grams)))))
-            entries += [(int(grams[i]), t, int(i)) for i in chosen]
-            self.words.append(words)
-        entries.sort()
-        self.grams = np.array([e[0] for e in entries], np.uint64)
-        self.entries = [e[1:] for e in entries]
-
-
-def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Most template words found in order within ``BAND`` of a diagonal, and the first and last place.
-
-    ``shift`` is the place in ``words`` where the template would start if nothing was changed.
+        self.words = [Words([t.encode().translate(_PLAIN)]).names() for t in templates.values()]
+        runs = [window_names(w, GRAM) for w in self.words]
+        grams = np.concatenate([np.zeros(0, np.uint64), *runs])
+        order = np.argsort(grams, kind="stable")
+        self.grams = grams[order]
+        self.template = np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order]
+        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(r)) for r in runs)])[order]
+
+    def meet(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every meeting of a text's runs with the templates: place in ``grams``, template, place there."""
+        low = np.searchsorted(self.grams, grams)
+        at = np.flatnonzero(self.grams[np.minimum(low, len(self.grams) - 1)] == grams) if len(self.grams) else low[:0]
+        low, counts = low[at], np.searchsorted(self.grams, grams[at], "right") - low[at]
+        entry = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        return np.repeat(at, counts), self.template[entry], self.place[entry]
+
+
+def common(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """Most words that ``a`` and ``b`` have in the same order, and how many words of ``b`` that takes."""
+    best = np.zeros(len(b) + 1, np.int64)
+    for word in a if len(b) else ():
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + (b == word)))
+    return int(best[-1]), int(best.argmax())
+
+
+def chains(at: np.ndarray, place: np.ndarray, size: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Equal stretches (place in the text, in the template, words) that follow each other in both.
+
+    About as many words as the template has (``size``) may be inserted between two stretches;
+    each 20 of them weigh as much as a matched word, so copies are not mixed.
     """
-    width = 2 * BAND + 1
-    before = [(0, 0, 0)] * (width + 1)  # matches, minus the first place, last place
-    for i, word in enumerate(template):
-        row = []
-        for k in range(width):
-            j = shift + i + k - BAND
-            best = max(before[k + 1], row[-1] if row else before[k + 1])
-            if 0 <= j < len(words) and words[j] == word:
-                count, first, _ = before[k]
-                best = max(best, (count + 1, first if count else -j, j))
-            row.append(best)
-        before = [*row, row[-1]]
-    count, first, last = max(before)
-    return count, -first, last
+    order = np.lexsort((at, at - place))
+    at, place = at[order], place[order]
+    new = np.flatnonzero((np.diff(at - place, prepend=-(1 << 40)) != 0) | (np.diff(at, prepend=-9) != 1))
+    length = np.diff(new, append=len(at)) + GRAM - 1
+    order = np.lexsort((place[new], at[new]))
+    at, place, length = at[new][order], place[new][order], length[order]
+    reach, score, back = SLACK + size, length.astype(float), np.full(len(at), -1)
+    for i, low in enumerate(np.searchsorted(at, at - reach - size)):
+        a, p, n = at[low:i], place[low:i], length[low:i]
+        shared = np.maximum(np.maximum(a + n - at[i], p + n - place[i]), 0)
+        fits = (a < at[i]) & (p < place[i]) & (shared < length[i]) & (at[i] - a - n <= reach)
+        value = np.where(fits, score[low:i] - shared - np.abs(at[i] - a - place[i] + p) / 20, 0)
+        if len(value) and value.max() > 0:
+            back[i] = low + value.argmax()
+            score[i] += value.max()
+    used = np.zeros(len(at), bool)
+    for i in np.argsort(-score, kind="stable"):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append((int(at[i]), int(place[i]), int(length[i])))
+            i = back[i]
+        if chain:
+            yield chain[::-1]
+
+
+def align(template: np.ndarray, words: np.ndarray, chain: list[tuple[int, int, int]]) -> tuple[int, int, int]:
+    """Template words found in order along a chain, with the changed parts between, and the first and last place."""
+    start, begin, _ = chain[0]
+    count, reached = common(template[:begin][::-1], words[max(0, start - begin - SLACK) : start][::-1])
+    first, w, t = start - reached, start, begin
+    for at, place, length in chain:
+        skip = max(0, w - at, t - place)
+        if skip < length:
+            count += common(template[t : place + skip], words[w : at + skip])[0] + length - skip
+            w, t = at + length, place + length
+    more, reached = common(template[t:], words[w : w + len(template) - t + SLACK])
+    return count + more, first, w + reached - 1
 
 
 def _widest(found: list[tuple]) -> list[tuple]:
@@ -102,30 +140,38 @@ def _widest(found: list[tuple]) -> list[tuple]:
     return kept
 
 
+def _matches(index: Index, names: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Text, template, matched words, first and last word of each place that has enough of a template."""
+    at, template, place = index.meet(window_names(names, GRAM))
+    text = np.searchsorted(first, at, side="right") - 1
+    within = at + GRAM <= first[text + 1]
+    pair = (text * len(index.names) + template)[within]
+    order = np.argsort(pair, kind="stable")
+    at, place, pair = at[within][order], place[within][order], pair[order]
+    edges = np.flatnonzero(np.diff(pair, prepend=-1, append=-1)) if len(pair) else []
+    for low, high in zip(edges, edges[1:]):
+        text, template = divmod(int(pair[low]), len(index.names))
+        wanted = index.words[template]
+        few = len(wanted) // 8  # with most words in order, many more runs are whole
+        if high - low < few or len(np.unique(place[low:high])) < few:
+            continue
+        own = names[first[text] : first[text + 1]]
+        for chain in chains(at[low:high] - first[text], place[low:high], len(wanted)):
+            if sum(c[2] for c in chain) >= few:
+                count, begin, end = align(wanted, own, chain)
+                if count >= least * len(wanted):
+                    yield text, template, count, int(first[text]) + begin, int(first[text]) + end
+
+
 def _scan(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> Iterator[pa.RecordBatch]:
     kinds = [("license", pa.string()), ("matched_words", pa.int64()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]
     for batch in batches:
         for rows, texts in slices(batch, "text"):
-            words = Words([t.translate(_PLAIN) for t in texts])
-            names = words.names()
-            grams = window_names(names, GRAM)
-            hits = np.flatnonzero(np.isin(grams, index.grams))
-            owner, found = np.searchsorted(words.first, hits, side="right") - 1, []
+            words, found = Words([t.translate(_PLAIN) for t in texts]), []
             begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            tried: dict[tuple[int, int], int] = {}
-            for at, text in zip(hits.tolist(), owner.tolist()):
-                lo, hi = np.searchsorted(index.grams, grams[at], "left"), np.searchsorted(index.grams, grams[at], "right")
-                for template, place in index.entries[lo:hi]:
-                    shift = at - place - int(words.first[text])
-                    if abs(tried.get((text, template), -(1 << 40)) - shift) <= BAND // 2:
-                        continue  # the same copy of the template, seen from its next run of words
-                    tried[text, template] = shift
-                    own = names[words.first[text] : words.first[text + 1]]
-                    count, first, last = align(index.words[template], own, shift)
-                    if count >= least * len(index.words[template]):
-                        a, b = words.first[text] + first, words.first[text] + last
-                        span = int(words.starts[a] - begins[text]), int(words.ends[b] - begins[text])
-                        found.append((text, index.names[template], count, count / len(index.words[template]), *span))
+            for text, template, count, a, b in _matches(index, words.names(), words.first, least):
+                span = int(words.starts[a] - begins[text]), int(words.ends[b] - begins[text])
+                found.append((text, index.names[template], count, count / len(index.words[template]), *span))
             found = _widest(found)
             owners = rows.column("id").take(pa.array([f[0] for f in found], pa.int64()))
             columns = [pa.array([f[i + 1] for f in found], k) for i, (_, k) in enumerate(kinds)]

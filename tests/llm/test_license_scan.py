@@ -18,3 +18,12 @@ def test_coverage_and_spans(spark):
     assert got[1][0].license == "MIT text" and 0.9 < got[1][0].coverage < 1
     assert sorted(r.start for r in got[5]) == [2, 5 + len(mit)]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_inserted_words_do_not_split_a_text(spark):
+    words = TEMPLATES["MIT text"].split()
+    header = "Page 2 of 9 - made-up manual, printed for this test only, all pages".split()
+    texts = [" ".join([*words[:60], *header * n, *words[60:]]) for n in (1, 2)] + [" ".join([*words[:60], *header * 90, *words[60:]])]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert set(got) == {0, 1}
+    assert all((r.license, r.coverage, r.start, r.end) == ("MIT text", 1.0, 0, len(texts[i]) - 1) for i, r in got.items())
