@@ -7,18 +7,37 @@ chained in order, whatever stands between them, and the changed parts are aligne
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.sequences import Words, slices, window_names
 
+_CREATIVE = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+_GNU_VERSIONS = [("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3")]
+
+
+def _spdx(family: str, version: str) -> str:
+    return f"{family}-{version if '.' in version else version + '.0'}"
+
+
 #: Standard notices, by SPDX identifier; short references and the wording of license texts.
+#: Of a notice in several parts, every second one names the license and must stand word for word.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0": ("Licensed under the", "Apache License, Version 2.0"),
     "Apache-2.0 header": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
@@ -26,7 +45,7 @@ TEMPLATES = {
         "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
         "governing permissions and limitations under the License."
     ),
-    "MIT": "Released under the MIT License.",
+    "MIT": ("Released under the", "MIT License"),
     "MIT text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
@@ -34,19 +53,24 @@ TEMPLATES = {
         "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice "
         "and this permission notice shall be included in all copies or substantial portions of the Software."
     ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL notice": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
     "BSD text": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
         "conditions and the following disclaimer."
     ),
+    **{_spdx(f, v): ("This work is licensed under the", f"{_GNU[f]}, version {v}") for f, v in _GNU_VERSIONS},
+    **{
+        f"{_spdx(f, v)} notice": (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the",
+            _GNU[f],
+            "as published by the Free Software Foundation, either",
+            f"version {v} of the License",
+            "or (at your option) any later version.",
+        )
+        for f, v in _GNU_VERSIONS
+    },
+    **{f"CC-{k}-4.0": ("Licensed under", f"CC {k} 4.0") for k in _CREATIVE},
+    **{f"CC-{k}-4.0 name": ("Licensed under the", f"Creative Commons {v} 4.0 International", "License") for k, v in _CREATIVE.items()},
 }
 
 GRAM, SLACK = 3, 6
@@ -54,12 +78,23 @@ GRAM, SLACK = 3, 6
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def _words(text: str) -> np.ndarray:
+    return Words([text.encode().translate(_PLAIN)]).names()
+
+
+def holds(words: np.ndarray, part: np.ndarray) -> bool:
+    """Whether ``part`` stands in ``words`` without a change."""
+    return len(part) <= len(words) and bool((sliding_window_view(words, len(part)) == part).all(axis=1).any())
+
+
 class Index:
     """Word runs of the templates: which template has them, and where."""
 
-    def __init__(self, templates: Mapping[str, str]):
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]]):
+        parts = [[t] if isinstance(t, str) else t for t in templates.values()]
         self.names = list(templates)
-        self.words = [Words([t.encode().translate(_PLAIN)]).names() for t in templates.values()]
+        self.words = [_words(" ".join(p)) for p in parts]
+        self.required = [[_words(x) for x in p[1::2]] for p in parts]
         runs = [window_names(w, GRAM) for w in self.words]
         grams = np.concatenate([np.zeros(0, np.uint64), *runs])
         order = np.argsort(grams, kind="stable")
@@ -130,14 +165,19 @@ def align(template: np.ndarray, words: np.ndarray, chain: list[tuple[int, int, i
     return count + more, first, w + reached - 1
 
 
-def _widest(found: list[tuple]) -> list[tuple]:
-    """Matches (text, license, words, coverage, start, end) without those inside one of more words."""
-    kept: list[tuple] = []
-    for match in sorted(set(found), key=lambda f: (f[0], f[4], -f[5], -f[2], f[1])):
-        inside = kept and kept[-1][0] == match[0] and match[5] <= kept[-1][5] and match[2] < kept[-1][2]
-        if not inside:
-            kept.append(match)
-    return kept
+def _best(found: list[tuple]) -> list[tuple]:
+    """The best match (text, license, words, coverage, start, end) of each span: most words found, less those missing.
+
+    Two matches are of one span if the middle of one lies in the other.
+    """
+    kept: list[tuple] = []  # (text, start, end, match), in order
+    for match in sorted(set(found), key=lambda f: (f[2] / f[3] - 2 * f[2], f)):
+        text, start, end = match[0], *match[4:]
+        at = bisect(kept, (text, start))
+        near = [k for k in kept[max(at - 1, 0) : at + 1] if k[0] == text]
+        if not any(a <= (start + end) / 2 <= b or start <= (a + b) / 2 <= end for _, a, b, _ in near):
+            kept.insert(at, (text, start, end, match))
+    return [k[-1] for k in kept]
 
 
 def _matches(index: Index, names: np.ndarray, first: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, int]]:
@@ -159,7 +199,7 @@ def _matches(index: Index, names: np.ndarray, first: np.ndarray, least: float) -
         for chain in chains(at[low:high] - first[text], place[low:high], len(wanted)):
             if sum(c[2] for c in chain) >= few:
                 count, begin, end = align(wanted, own, chain)
-                if count >= least * len(wanted):
+                if count >= least * len(wanted) and all(holds(own[begin : end + 1], r) for r in index.required[template]):
                     yield text, template, count, int(first[text]) + begin, int(first[text]) + end
 
 
@@ -172,18 +212,19 @@ def _scan(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> Iter
             for text, template, count, a, b in _matches(index, words.names(), words.first, least):
                 span = int(words.starts[a] - begins[text]), int(words.ends[b] - begins[text])
                 found.append((text, index.names[template], count, count / len(index.words[template]), *span))
-            found = _widest(found)
+            found = _best(found)
             owners = rows.column("id").take(pa.array([f[0] for f in found], pa.int64()))
             columns = [pa.array([f[i + 1] for f in found], k) for i, (_, k) in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([owners, *columns], ["id", *(n for n, _ in kinds)])
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """License texts found in documents, ignoring case and ASCII punctuation.
 
     Returns one row for each place where at least ``least`` of a template's words stand in order:
     the id, ``license``, ``matched_words``, ``coverage`` and the matched byte range ``start`` to
-    ``end`` of the UTF-8 text.  A match inside a longer one is left out.  Templates need three words or more.
+    ``end`` of the UTF-8 text.  Of several matches of one span, the best is kept.  Templates need three words
+    or more; of one given in parts, every second part must stand word for word.
 
     Null and empty texts match nothing.  Repeated rows are reported each; null ids are kept.
     Other columns are not read.  An empty table gives an empty result.

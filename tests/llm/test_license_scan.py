@@ -27,3 +27,22 @@ def test_inserted_words_do_not_split_a_text(spark):
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
     assert set(got) == {0, 1}
     assert all((r.license, r.coverage, r.start, r.end) == ("MIT text", 1.0, 0, len(texts[i]) - 1) for i, r in got.items())
+
+
+def test_short_notices_name_one_license(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    notices = {
+        gnu.format("", 3): ["GPL-3.0"],
+        gnu.format("", 2): ["GPL-2.0"],
+        gnu.format("Lesser ", 3): ["LGPL-3.0"],
+        gnu.format("Affero ", 3): ["AGPL-3.0"],
+        gnu.format("Unheard-of ", 3): [],
+        **{f"Licensed under CC {k} 4.0.": [f"CC-{k}-4.0"] for k in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+        "Licensed under CC BY 4.0. Released under the MIT License.": ["CC-BY-4.0", "MIT"],
+        "Licensed under the Apache License, Version 1.1.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")
+    got = {i: [] for i in range(len(notices))}
+    for r in scan_licenses(docs).orderBy("doc_id", "start").collect():
+        got[r.doc_id].append(r.license)
+    assert list(got.values()) == list(notices.values())
