@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,25 @@ def _spdx(family: str, version: str) -> str:
     return f"{family}-{version if '.' in version else version + '.0'}"
 
 
-#: Standard notices, by SPDX identifier; short references and the wording of license texts.
+#: Words that only one of several nearly equal texts has.
+_TELLING = {
+    "AGPL-3.0": "refers to version 3 of the GNU Affero General Public License",
+    "GPL-3.0": "refers to version 3 of the GNU General Public License",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International Public License",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+}
+
+
+def _texts() -> dict[str, str | tuple[str, ...]]:
+    """The whole license texts in the folder ``licenses``, split around their telling words."""
+    found = {}
+    for file in sorted(files("starloom.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), " ".join(file.read_text("utf-8").split())
+        found[f"{name} text"] = text.partition(_TELLING[name]) if name in _TELLING else text
+    return found
+
+
+#: Standard notices and whole license texts, by SPDX identifier.
 #: Of a notice in several parts, every second one names the license and must stand word for word.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the", "Apache License, Version 2.0"),
@@ -46,18 +65,6 @@ TEMPLATES = {
         "governing permissions and limitations under the License."
     ),
     "MIT": ("Released under the", "MIT License"),
-    "MIT text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
-        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-        "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice "
-        "and this permission notice shall be included in all copies or substantial portions of the Software."
-    ),
-    "BSD text": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer."
-    ),
     **{_spdx(f, v): ("This work is licensed under the", f"{_GNU[f]}, version {v}") for f, v in _GNU_VERSIONS},
     **{
         f"{_spdx(f, v)} notice": (
@@ -69,6 +76,7 @@ TEMPLATES = {
         )
         for f, v in _GNU_VERSIONS
     },
+    **_texts(),
     **{f"CC-{k}-4.0": ("Licensed under", f"CC {k} 4.0") for k in _CREATIVE},
     **{f"CC-{k}-4.0 name": ("Licensed under the", f"Creative Commons {v} 4.0 International", "License") for k, v in _CREATIVE.items()},
 }

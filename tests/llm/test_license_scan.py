@@ -46,3 +46,13 @@ def test_short_notices_name_one_license(spark):
     for r in scan_licenses(docs).orderBy("doc_id", "start").collect():
         got[r.doc_id].append(r.license)
     assert list(got.values()) == list(notices.values())
+
+
+def test_whole_texts_are_told_apart(spark):
+    texts = {k: t if isinstance(t, str) else " ".join(t) for k, t in TEMPLATES.items() if k.endswith(" text")}
+    assert {f"{k} text" for k in ("MIT", "ISC", "MPL-2.0", "EPL-1.0", "Unlicense", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0")} <= set(texts)
+    docs = spark.createDataFrame([(k, f"Some words before. {t}") for k, t in texts.items()], "doc_id string, text string")
+    got = scan_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in got) == sorted((k, k, 1.0) for k in texts)
+    half = texts["MIT text"].partition("THE SOFTWARE IS PROVIDED")[0]
+    assert scan_licenses(spark.createDataFrame([("half", half)], docs.schema)).count() == 0
