@@ -103,6 +103,14 @@ class PieceModel:
         self.chunk = re.compile(rb"\n| *[^ \n]+| +" if alone else rb" *[^ ]+| +")
 
 
+def decode(model: PieceModel, ids: list[int]) -> bytes:
+    """The text that pieces stand for."""
+    if ids and min(ids) < 0:
+        raise IndexError(f"no piece has the id {min(ids)}")
+    text = b"".join(map(model.pieces.__getitem__, ids)).replace(MARKER, b" ")
+    return text[1:] if model.prefix else text
+
+
 class Encoder:
     """Splits texts into pieces, remembering the words it has met."""
 
@@ -220,11 +228,6 @@ class Encoder:
         total = np.r_[0, np.cumsum(size)][np.cumsum([0, *map(len, chunks)])]
         return self.flat[at], np.diff(total)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The text that pieces stand for."""
-        text = b"".join(map(self.model.pieces.__getitem__, ids.tolist())).replace(MARKER, b" ")
-        return text[1:] if self.model.prefix else text
-
 
 _CHAR_SIZES = np.array([1] * 192 + [2] * 32 + [3] * 16 + [4] * 16, np.int32)
 
@@ -241,7 +244,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa
             texts = texts_of(rows.column("text"))
             ids, counts = encoder.encode(texts)
             ends = np.cumsum(counts)
-            exact = [encoder.decode(ids[e - n : e]) == t for t, e, n in zip(texts, ends, counts)]
+            exact = [decode(model, ids[e - n : e].tolist()) == t for t, e, n in zip(texts, ends, counts)]
             columns = [rows.column(i) for i in range(rows.num_columns)]
             yield pa.RecordBatch.from_arrays(
                 [*columns, lists(ids, counts, pa.int32()), pa.array(counts, pa.int64()), pa.array(exact)],
@@ -249,6 +252,15 @@ def _encode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa
             )
 
 
+def _decode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a in range(0, batch.num_rows, 1024):
+            rows = batch.slice(a, 1024)
+            texts = [None if ids is None else decode(model, ids).decode("utf-8", "replace") for ids in rows.column("piece_ids").to_pylist()]
+            columns = [rows.column(i) for i in range(rows.num_columns)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*rows.schema.names, "text"])
+
+
 def read_model(spark: SparkSession, path: str) -> PieceModel:
     """Load a model file from any storage Spark can read."""
     return PieceModel(bytes(spark.read.format("binaryFile").load(path).first().content))
@@ -271,6 +283,20 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> D
     return others.mapInArrow(lambda b: _encode(b, model.value), f"{schema}, piece_ids array<int>, n_pieces bigint, exact boolean")
 
 
+def decode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """Add ``text``, what the ``piece_ids`` of each row stand for.
+
+    Null ids give a null text, and no ids an empty one.  Bytes that are not UTF-8, as in a cut
+    list of ids, become U+FFFD.  An id that the model does not have is an error.  All other
+    columns stay; one named ``text`` is replaced.  An empty table gives an empty result.
+    """
+    spark = docs.sparkSession
+    model = spark.sparkContext.broadcast(read_model(spark, model_path))
+    others = docs.drop("text")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema)
+    return others.mapInArrow(lambda b: _decode(b, model.value), f"{schema}, text string")
+
+
 def encoded_documents(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Documents as SentencePiece ids, with the round trip checked.
 

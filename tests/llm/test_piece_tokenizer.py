@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from starloom.llm.piece_tokenizer import Encoder, PieceModel, default_model, encode_pieces
+from starloom.llm.piece_tokenizer import Encoder, PieceModel, decode_pieces, default_model, encode_pieces
 
 TEXTS = ["Hello world", "", " ", "  two  spaces  ", "a\nb\n\n c", "naïve café 😀 日本語", "x" * 300, "the " * 50, "tab\there\r\n", "\x00 null", "thththeontionly ofthe"]
 
@@ -51,3 +51,12 @@ def test_round_trip_keeps_other_columns(spark):
     assert all(got[i].exact for i in range(len(rows) - 1)) and not got[len(rows) - 1].exact
     assert got[1].piece_ids == [] and got[0].score == 1.5 and got[0].n_pieces == len(got[0].piece_ids)
     assert encode_pieces(docs.limit(0), default_model()).count() == 0
+
+
+def test_stored_pieces_become_texts_again(spark, scratch):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    encode_pieces(docs, default_model()).drop("text").write.parquet(f"{scratch}/pieces")
+    stored = spark.read.parquet(f"{scratch}/pieces")
+    got = {r.doc_id: r for r in decode_pieces(stored, default_model()).collect()}
+    assert [got[i].text for i in range(len(TEXTS))] == TEXTS and got[0].n_pieces == len(got[0].piece_ids)
+    assert decode_pieces(spark.sql("select cast(null as array<int>) piece_ids"), default_model()).first().text is None
