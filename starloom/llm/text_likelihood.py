@@ -82,7 +82,7 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _chunk_lists(data: bytes, sizes: np.ndarray, learned: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct windows and words of packed texts, and how often each occurs in learned ones."""
-    marks = np.repeat(learned.astype(np.uint64), sizes)
+    marks = np.repeat(learned, sizes)
     array, one = np.frombuffer(data, np.uint8), np.uint64(1)
     found = []
     for start in range(0, len(array) - ORDER, stride):
