@@ -105,19 +105,22 @@ def _score(batches: Iterator[pa.RecordBatch], network: ByteNetwork) -> Iterator[
             yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(network.score(texts), pa.float64())], ["id", "score"])
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 3000, least: float = 0.3) -> DataFrame:
-    """Score every document with a network learned from labelled texts.
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 3000, least: float = 0.3) -> DataFrame:
+    """Score every document with a network learned from labelled ones.
 
-    ``labelled`` has ``text`` and ``label`` (0 or 1).  At most ``sample`` of its rows, chosen by a
-    hash of the text, are fetched to fit the network; that is the only bound.  Returns one row per
+    ``labels`` has the id of a document and its ``label`` (0 or 1).  At most ``sample`` of its rows,
+    chosen by a hash of the id, are used to fit the network, and only their texts are fetched; that
+    is the only bound.  Of texts with one id the least is learned.  Returns one row per
     input row: the id, ``score`` (0 to 1, higher for label 1) and ``predicted`` (1 from ``least`` on).
 
     Null texts count as empty, and empty texts get a score too.  Rows with a null label are not
     learned from.  Without labelled rows all scores are alike.  Repeated rows score alike and
     null ids are kept.  Other columns are not read.  An empty table gives an empty result.
     """
-    rows = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
-    rows = rows.orderBy(F.xxhash64("text"), "label").limit(sample).toArrow()
+    known = labels.where("label is not null").select(F.col(id_col).alias("_id"), F.col("label").cast("int").alias("label"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id", "label").limit(sample))
+    fetched = docs.join(chosen, docs[id_col] == chosen["_id"]).groupBy("_id", "label").agg(F.min(docs[text_col]).alias("text"))
+    rows = fetched.orderBy(F.xxhash64("_id"), "_id", "label").toArrow()
     network = train(texts_of(rows.column("text").combine_chunks()), rows.column("label").to_numpy())
     network = docs.sparkSession.sparkContext.broadcast(network)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -130,5 +133,5 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, docs.join(labels, "doc_id"))
+    scored = score_quality(docs, labels)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

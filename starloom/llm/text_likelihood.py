@@ -28,7 +28,7 @@ from starloom.llm.byte_contexts import END, ORDER, PAD, tally
 from starloom.llm.sequences import Words, lists, slices
 from starloom.llm.staging import staged
 
-#: Bytes of text in a chunk; one longer text is a chunk by itself.  An eighth is worked on at once.
+#: Bytes of text in a chunk; one longer text is a chunk by itself.  A sixteenth is worked on at once.
 CHUNK = 1 << 24
 #: Keys of words have this bit; windows, of six bytes, lie below it.
 WORD = np.uint64(1 << 62)
@@ -110,7 +110,7 @@ def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int, chu
         data = b"".join(b for t in texts for b in (bytes([PAD]) * ORDER, t, bytes([END])))
         marks = np.concatenate(learned)
         texts.clear()
-        keys, counts = _chunk_lists(data, sizes, marks, max(chunk >> 3, 1))
+        keys, counts = _chunk_lists(data, sizes, marks, max(chunk >> 4, 1))
         parts = [{"bucket": b, "keys": _pack_keys(keys[at]), "counts": _pack(counts[at])} for b, at in _by_bucket(keys, buckets)]
         id_values = pa.concat_arrays(ids)
         row = [
@@ -123,7 +123,8 @@ def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int, chu
         return pa.RecordBatch.from_arrays(row, schema=schema)
 
     held = 0
-    for batch in batches:
+    few = (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256))
+    for batch in few:
         for rows, some in slices(batch, "text", min(chunk, 1 << 18)):
             ids.append(rows.column("id"))
             learned.append(np.array(rows.column("learn").to_pylist(), bool))
@@ -348,7 +349,7 @@ def score_likelihood(docs: DataFrame, learn: Callable[[Column], Column] | None =
         f"`{id_column}` {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
     out = _arrow(spark, result)
-    return ready.mapInArrow(lambda b: _score(b, out, max(chunk_bytes >> 3, 1), tokens, types, ends), result)
+    return ready.mapInArrow(lambda b: _score(b, out, max(chunk_bytes >> 4, 1), tokens, types, ends), result)
 
 
 def _arrow(spark: SparkSession, schema: str) -> pa.Schema:
