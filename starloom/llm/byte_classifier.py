@@ -119,7 +119,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     known = labels.where("label is not null").select(F.col(id_col).alias("_id"), F.col("label").cast("int").alias("label"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id", "label").limit(sample))
-    fetched = docs.join(chosen, docs[id_col] == chosen["_id"]).groupBy("_id", "label").agg(F.min(docs[text_col]).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    fetched = texts.join(chosen, F.col("id") == F.col("_id")).groupBy("_id", "label").agg(F.min("text").alias("text"))
     rows = fetched.orderBy(F.xxhash64("_id"), "_id", "label").toArrow()
     network = train(texts_of(rows.column("text").combine_chunks()), rows.column("label").to_numpy())
     network = docs.sparkSession.sparkContext.broadcast(network)
