@@ -6,7 +6,7 @@ from starloom.sources.feeds import (
     CUSTOMER_FEED,
     ORDER_FEED,
     PRODUCT_FEED,
-    read_csv_feed,
+    read_csv_files,
     read_feed,
 )
 from starloom.sources.snapshots import (
@@ -23,7 +23,7 @@ __all__ = [
     "country_lookup",
     "latest_snapshot",
     "read_countries",
-    "read_csv_feed",
+    "read_csv_files",
     "read_feed",
     "read_or_empty",
     "write_csv",

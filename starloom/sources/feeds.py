@@ -8,9 +8,11 @@ Feed columns are always text; only the arrival column is typed.
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +25,7 @@ class Feed:
     text_columns: tuple[str, ...]
     arrival_column: str
     arrival_type: T.DataType
+    grows: bool = False  # later files may add columns
 
     @property
     def schema(self) -> T.StructType:
@@ -33,38 +36,100 @@ class Feed:
 
 CUSTOMER_FEED = Feed("customer_feed", ("customerid", "country"), "feed_date", T.DateType())
 PRODUCT_FEED = Feed("product_feed", ("stockcode", "description", "unitprice"),
-                    "feed_date", T.DateType())
+                    "feed_date", T.DateType(), grows=True)
 ORDER_FEED = Feed("order_lines",
                   ("invoiceno", "stockcode", "quantity", "invoicedate", "customerid"),
                   "batch_hour", T.TimestampNTZType())
 
 
+#: Folders ``delivery=<name>`` keep landed files apart; the name is no feed column.
+DELIVERY = "delivery"
+
+
 def _as_text(df: DataFrame, feed: Feed) -> DataFrame:
     """Keep the feed's columns, every feed column as text.
 
-    Extra columns a later feed adds are kept after them, also as text, so a
-    load can accept a widened schema.
+    Columns are taken by name; ones that no file has are null.  Extra columns a later feed
+    adds are kept after them, also as text, so a load can accept a widened schema.
     """
     cols = {c.lower(): c for c in df.columns}
-    out = [F.col(cols[c]).cast("string").alias(c) for c in feed.text_columns]
-    out.append(F.col(cols[feed.arrival_column]).cast(feed.arrival_type)
-               .alias(feed.arrival_column))
-    known = set(feed.text_columns) | {feed.arrival_column}
-    extra = [F.col(c).cast("string").alias(c.lower()) for c in df.columns
-             if c.lower() not in known]
-    return df.select(*out, *extra)
-
-
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """A folder of header CSV files, every column read as text, no inference."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return _as_text(raw, feed)
-
-
-def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """Read one bronze feed from ``root`` as text columns plus its arrival column."""
-    base = root.rstrip("/")
-    parquet = f"{base}/{feed.name}.parquet"
-    if fs.exists(spark, parquet):
-        return _as_text(spark.read.parquet(parquet), feed)
-    return read_csv_feed(spark, f"{base}/{feed.name}", feed)
+    text = [(F.col(cols[c]) if c in cols else F.lit(None)).cast("string").alias(c) for c in feed.text_columns]
+    arrival = F.col(cols[feed.arrival_column]).cast(feed.arrival_type).alias(feed.arrival_column)
+    known = {*feed.text_columns, feed.arrival_column, DELIVERY, FILE}
+    extra = [F.col(c).cast("string").alias(c.lower()) for c in df.columns if c.lower() not in known]
+    return df.select(*text, arrival, *extra, *(c for c in df.columns if c == FILE))
+
+
+#: Name of the column that tells which file a row comes from, where asked for.
+FILE = "_file"
+
+
+def _with_file(df: DataFrame) -> DataFrame:
+    """Add the row's file, written as listings write it."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.withColumn(FILE, _plain(path))
+
+
+def _plain(path: Column) -> Column:
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def read_csv_files(spark: SparkSession, files: list[str], with_file: bool = False) -> DataFrame:
+    """Header CSV files as text columns, matched by name whatever their order in a file.
+
+    Files are read in groups with the same header; a column that a file lacks is null in its rows.
+    Values are kept as they are, line breaks and quotes included; empty text is null.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        header = next(csv.reader([fs.first_line(spark, file)]))
+        groups.setdefault(tuple(c.strip().lower() for c in header), []).append(file)
+    out = None
+    for header, group in groups.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        df = spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(group)
+        df = _with_file(df) if with_file else df
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def _location(spark: SparkSession, root: str, feed: Feed) -> tuple[str, bool]:
+    """The feed's Parquet dataset or folder of CSV files, and whether it is Parquet."""
+    path = f"{root.rstrip('/')}/{feed.name}"
+    parquet = fs.exists(spark, f"{path}.parquet")
+    return (f"{path}.parquet" if parquet else path), parquet
+
+
+def list_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """The feed's files: ``path``, ``length`` and ``modified``; their contents are not read."""
+    path, parquet = _location(spark, root, feed)
+    ending = "parquet" if parquet else "csv*"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", f"*.{ending}").load(path)
+    return files.select(_plain(F.col("path")).alias("path"), "length", F.col("modificationTime").alias("modified"))
+
+
+def read_feed(spark: SparkSession, root: str, feed: Feed, files: list[str] | None = None, with_file: bool = False) -> DataFrame:
+    """Read one bronze feed from ``root`` as text columns plus its arrival column.
+
+    ``files`` limits the read to some of its files; ``with_file`` adds each row's file.
+    """
+    path, parquet = _location(spark, root, feed)
+    if not parquet:
+        files = files or [r.path for r in list_files(spark, root, feed).collect()]
+        return _as_text(read_csv_files(spark, files, with_file), feed)
+    reader = spark.read.option("mergeSchema", feed.grows)
+    if files and fs.is_dir(spark, path):
+        reader = reader.option("basePath", path)
+    df = reader.parquet(*(files or [path]))
+    return _as_text(_with_file(df) if with_file else df, feed)
+
+
+def land_csv_files(spark: SparkSession, files: list[str], feed: Feed, arrival: dt.date | dt.datetime, root: str, delivery: str) -> None:
+    """Add delivered CSV files to the bronze feed, stamped with the day or hour of the load.
+
+    The files need no arrival column.  Landing a delivery again replaces it, so a stopped
+    landing can be repeated.
+    """
+    stamp = F.lit(str(arrival)).cast(feed.arrival_type)
+    rows = _as_text(read_csv_files(spark, files).withColumn(feed.arrival_column, stamp), feed)
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{feed.name}.parquet/{DELIVERY}={delivery}")

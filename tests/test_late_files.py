@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import dimensions, sales
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import LoadStopped, Warehouse
 from tests.conftest import rows
 
 FEEDS = {"customer_feed": "feed_date", "product_feed": "feed_date", "order_lines": "batch_hour"}
@@ -51,3 +52,57 @@ def test_closed_versions_and_added_columns_stay(spark, data_dir, scratch):
         assert all(now[key] == {**now[key], **old} for key, old in closed)
         closed = [(k, r) for k, r in now.items() if r["eff_end_date"].year < 2099]
     assert now["10001", days[2]]["colour"] == "red" and now["10001", days[1]]["product_category"] == "JAR"
+
+
+def bronze_feeds(spark, root, customers, products=(), orders=()):
+    """Write feeds made up for a test, and two countries."""
+    for name, rows, schema in [
+        ("customer_feed", customers, "customerid string, country string, feed_date date"),
+        ("product_feed", products, "stockcode string, description string, unitprice string, feed_date date"),
+        ("order_lines", orders, "invoiceno string, stockcode string, quantity string, invoicedate string, customerid string, batch_hour timestamp_ntz"),
+        ("country_ref", [(c[:3].upper(), (c, c), ["Europe"]) for c in ("France", "Spain")],
+         "cca3 string, name struct<common:string, official:string>, continents array<string>"),
+    ]:
+        spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    return root
+
+
+DAY = [dt.date(2025, 1, d) for d in range(1, 6)]
+
+
+def test_a_late_file_can_empty_a_day_and_survives_a_stop(spark, scratch):
+    first = [("1", "France", DAY[0]), ("2", "France", DAY[1]), ("1", "Spain", DAY[2])]
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    warehouse.load(bronze_feeds(spark, f"{scratch}/first", first))
+    # The greater country of customer 2 is unknown, so nobody is left on the second day.
+    late = bronze_feeds(spark, f"{scratch}/late", [*first, ("2", "Xanadu", DAY[1]), ("1", "Zembla", DAY[2])])
+    with pytest.raises(LoadStopped):
+        warehouse.load(late, stop_after="customers")
+    assert rows(warehouse.table("customer_dim"), "customerid", "country") == [("1", "Spain"), ("2", "France")]
+    warehouse.load(late)
+    assert rows(warehouse.table("customer_dim")) == rows(dimensions.customer_dim_scd1(spark, late))
+    assert rows(warehouse.table("customer_dim"), "customerid", "country") == [("1", "France")]
+
+
+def test_a_corrected_file_with_as_many_rows_is_noticed(spark, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    warehouse.load(bronze_feeds(spark, f"{scratch}/bronze", [("1", "France", DAY[0]), ("2", "Spain", DAY[3])]))
+    warehouse.load(bronze_feeds(spark, f"{scratch}/bronze", [("1", "Spain", DAY[0]), ("3", "Spain", DAY[2])]))
+    assert rows(warehouse.table("customer_dim"), "customerid", "country") == [("1", "Spain"), ("2", "Spain"), ("3", "Spain")]
+    warehouse.load(f"{scratch}/bronze", whole=True)  # now the day that no file holds is emptied
+    assert rows(warehouse.table("customer_dim"), "customerid", "country") == [("1", "Spain"), ("3", "Spain")]
+
+
+def test_a_small_load_rewrites_only_the_parts_it_changes(spark, scratch):
+    def order(i, hour):
+        return (f"A{i}", "11111", "2", "1/1/2025 9:00", "1", dt.datetime(2025, 1, 1, hour))
+
+    dims = [("1", "France", DAY[0])], [("11111", "JAR", "2.50", DAY[0])]
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    before = warehouse.load(bronze_feeds(spark, f"{scratch}/bronze", *dims, [order(i, 10) for i in range(300)])).orders_fact
+    spark.createDataFrame([order(7, 11), order(300, 11)], spark.read.parquet(f"{scratch}/bronze/order_lines.parquet").schema).write.mode(
+        "append").parquet(f"{scratch}/bronze/order_lines.parquet")
+    after = warehouse.load(f"{scratch}/bronze").orders_fact
+    assert len(before) == 16 and sum(after[p] != before[p] for p in before) == 1
+    assert warehouse.table("orders_fact").count() == 301
+    assert rows(warehouse.table("orders_fact")) == rows(sales.order_fact_merge(spark, f"{scratch}/bronze"))
