@@ -1,7 +1,8 @@
 """Command line: load a warehouse, or export the reports.
 
     python -m starloom load    --bronze DIR --warehouse DIR [--until "2025-06-30 23:00"]
-    python -m starloom reports --bronze DIR --out DIR [--only NAME ...]
+    python -m starloom land    --bronze DIR --feed NAME --arrival DATE --delivery NAME FILE ...
+    python -m starloom reports (--warehouse DIR | --bronze DIR) --out DIR [--only NAME ...]
     python -m starloom show    --bronze DIR NAME
 """
 
@@ -19,9 +20,17 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--warehouse", required=True)
     load.add_argument("--until", help="load batches up to this feed time only")
     rep = sub.add_parser("reports", help="export the reports as header CSV files")
-    rep.add_argument("--bronze", required=True)
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help="report from the gold tables of a loaded warehouse")
+    source.add_argument("--bronze", help="build the gold tables from raw feeds first")
     rep.add_argument("--out", required=True)
     rep.add_argument("--only", nargs="*")
+    land = sub.add_parser("land", help="add delivered CSV files to a bronze feed")
+    land.add_argument("--bronze", required=True)
+    land.add_argument("--feed", required=True, choices=["customer_feed", "product_feed", "order_lines"])
+    land.add_argument("--arrival", required=True, help="day (or hour, for order lines) of the load")
+    land.add_argument("--delivery", required=True, help="name of the delivery; landing it again replaces it")
+    land.add_argument("files", nargs="+")
     show = sub.add_parser("show", help="print the first rows of a named job")
     show.add_argument("--bronze", required=True)
     show.add_argument("name")
@@ -41,10 +50,17 @@ def main(argv: list[str] | None = None) -> None:
         wh.load(args.bronze, until=until)
         wh.row_counts().show()
     elif args.command == "reports":
-        from starloom.plans.exports import export_reports
+        from starloom.plans.exports import export_reports, gold_from_feeds, stored_gold
+        from starloom.plans.warehouse import Warehouse
 
-        for path in export_reports(spark, args.bronze, args.out, args.only):
+        gold = stored_gold(Warehouse(spark, args.warehouse)) if args.warehouse else gold_from_feeds(spark, args.bronze)
+        for path in export_reports(gold, args.out, args.only):
             print(path)
+    elif args.command == "land":
+        from starloom.sources import feeds
+
+        feed = {f.name: f for f in (feeds.CUSTOMER_FEED, feeds.PRODUCT_FEED, feeds.ORDER_FEED)}[args.feed]
+        feeds.land_csv_files(spark, args.files, feed, dt.datetime.fromisoformat(args.arrival), args.bronze, args.delivery)
     else:
         from starloom.plans import dimensions, sales, silver, warehouse
 
