@@ -14,7 +14,6 @@ from starloom.operators.cleaning import (
 )
 from starloom.operators.facts import fact_rows
 from starloom.operators.scd import current_versions, scd1_upsert, scd2_merge
-from starloom.session import shared_dir
 from starloom.sources.countries import country_lookup, read_countries
 from starloom.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, read_feed
 
@@ -91,13 +90,3 @@ def orders_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def current_products(spark: SparkSession, root: str) -> DataFrame:
     return current_versions(product_history(spark, root))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
-
-    Used where a report reads the same gold input several times (a scalar
-    subquery and the main query), so the chain from bronze runs once.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -11,6 +11,7 @@ from starloom.operators import cleaning, reports
 from starloom.operators.facts import FACT_COLUMNS
 from starloom.operators.ranking import top_k_dense
 from starloom.plans import layers
+from starloom.session import materialize
 
 
 def _gold(spark: SparkSession, root: str):
@@ -71,11 +72,11 @@ def monthly_units_by_band(spark: SparkSession, root: str) -> DataFrame:
 def _monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales per product and month computed once, for reports that read them
     several times (the newest invoice date and what sold in its month)."""
-    return layers.materialize(reports.product_month_sales(layers.orders_fact(spark, root)))
+    return materialize(reports.product_month_sales(layers.orders_fact(spark, root)))
 
 
 def _monthly_and_history(spark: SparkSession, root: str):
-    return _monthly_sales(spark, root), layers.materialize(layers.product_history(spark, root))
+    return _monthly_sales(spark, root), materialize(layers.product_history(spark, root))
 
 
 def latest_month_products(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +175,7 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
     Units per product come from a map-side combined aggregate, one row per
     product, so the figures are exact and the threshold is a scalar subquery.
     """
-    fact = layers.materialize(layers.orders_fact(spark, root))
+    fact = materialize(layers.orders_fact(spark, root))
     per_product = fact.groupBy("stockcode").agg(F.sum("quantity").alias("units"))
     total = fact.select(F.sum("quantity")).scalar()
     return per_product.where(F.col("units") >= total * F.lit(share)).select("stockcode", "units")
