@@ -8,8 +8,9 @@ Sets that are equal are joined as one.  What remains goes through a size-aware j
   subset in common meet.  A large set meets others on the inverted lists of its rarest
   shingles.  The size at which lists become cheaper than subsets is worked out from the
   lengths of the lists.
-* Sets that meet are compared by scanning inverted lists, in blocks of bounded size, and only
-  links that connect something new are passed on.
+* Sets that meet are first compared with one of them.  Those not linked to it are compared with
+  all others by scanning inverted lists, in blocks of bounded size, and only links that connect
+  something new are passed on.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SAMPLED = 0.32
 #: Text whose sampled shingles one task counts: some two million of them.
 LETTERS_PER_BUCKET = 50_000_000
 BLOCK = 1024
+#: Subsets that a small set may name; sets with more use inverted lists at any cost.
+SUBSETS = 500
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -225,7 +228,7 @@ def _links(full: DataFrame, percent: int) -> DataFrame:
     # subsets are cheaper than lists while there are fewer of them than entries to scan
     scanned = lists_.where("length > 1").agg(F.sum(F.col("length") * F.col("length")) / F.sum("length")).first()[0] or 1.0
     large = 1
-    while sum(comb(large, c) for c in subset_sizes(large, percent)) <= (large - -(-percent * large // 100) + 1) * scanned:
+    while sum(comb(large, c) for c in subset_sizes(large, percent)) <= min(SUBSETS, (large - -(-percent * large // 100) + 1) * scanned):
         large += 1
     small = met(hopeful.where(F.col("n") < large)).groupBy("set_key", "n").agg(F.collect_list("shingle").alias("met"))
     by_subset = small.mapInArrow(lambda b: _subsets(b, percent), "meet bigint, set_key bigint")
@@ -235,13 +238,33 @@ def _links(full: DataFrame, percent: int) -> DataFrame:
     meets = staged(by_subset.unionByName(by_list), "meets")
 
     leads = staged(meets.groupBy("meet").agg(F.min("set_key").alias("lead"), F.max("set_key").alias("last")).where("lead < last").drop("last"), "leads")
-    groups = staged(meets.join(leads, "meet").select("lead", "set_key").distinct(), "groups")
-    blocks = groups.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = groups.join(blocks, "lead").select("lead", "set_key", block.alias("block"), others)
-    dealt = dealt.select("lead", "set_key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return dealt.join(full, "set_key").groupBy("lead", "low", "high").applyInPandas(lambda rows: _compare(rows, percent), "a bigint, b bigint")
+    # A set has n - lonely shingles to share at most, and so can't be linked to sets above some size.
+    shared = F.col("spare") + least_overlap(F.col("n"), percent)
+    sizes = hopeful.select("set_key", "n", (F.floor(shared * (100 + percent) / percent + 1e-9) - F.col("n")).alias("most"))
+    groups = meets.join(leads, "meet").select("lead", "set_key").distinct().join(sizes, "set_key")
+    least = groups.groupBy("lead").agg(F.min("n").alias("least"))
+    groups = groups.join(least, "lead").where("most >= least").select("lead", "set_key")
+    groups = staged(groups, "groups")
+
+    # One set of each group, and how many shingles the others have in common with it.
+    first = groups.groupBy("lead").agg(F.min("set_key").alias("set_key"), F.count("*").alias("members")).where("members > 1")
+    first = first.join(full, "set_key").select("lead", F.col("set_key").alias("first"), F.col("shingles").alias("others"), "members")
+    common = F.size(F.array_intersect("shingles", "others"))
+    near = common * (100 + percent) >= percent * (F.size("shingles") + F.size("others"))
+    seen = staged(groups.join(full, "set_key").join(first, "lead").select("lead", "set_key", "first", "members", near.alias("near")), "compared")
+    links = seen.where("near and set_key != first").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
+
+    # Sets not linked to it meet all of their group, a block of them and a block of all at a time.
+    left = seen.where("not near").groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("open_blocks"))
+    rest = seen.where("members > 2").join(left, "lead").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+
+    def dealt(rows: DataFrame, own: str, other: str, count: str, others: str) -> DataFrame:
+        return rows.select("lead", "set_key", F.pmod(F.xxhash64("set_key"), F.col(count)).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
+
+    pairs = dealt(rest, "any", "open", "blocks", "open_blocks").unionByName(dealt(rest.where("not near"), "open", "any", "open_blocks", "blocks"))
+    pairs = pairs.distinct().join(full, "set_key").groupBy("lead", "open", "any")
+    return links.union(pairs.applyInPandas(lambda rows: _compare(rows, percent), "a bigint, b bigint"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

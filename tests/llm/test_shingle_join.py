@@ -59,3 +59,12 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (160, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert {got[i] for i in range(11, 61)} == {10} and {got[i] for i in range(101, 160)} == {100} and got[160] == 5
+
+
+@pytest.mark.parametrize("changed, groups", [(12, 4000), (23, 1)])
+def test_many_short_pages_of_one_template(spark, changed, groups):
+    """Pages made up for the test that differ in one word: too different in the middle, alike at the end."""
+    words = [f"w{i}" for i in range(24)]
+    pages = [(i, " ".join([*words[:changed], f"x{i}", *words[changed + 1 :]])) for i in range(4000)]
+    got = near_duplicates(spark.createDataFrame(pages, "doc_id long, text string"))
+    assert got.select("component_id").distinct().count() == groups
