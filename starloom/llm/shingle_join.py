@@ -8,9 +8,9 @@ Sets that are equal are joined as one.  What remains goes through a size-aware j
   subset in common meet.  A large set meets others on the inverted lists of its rarest
   shingles.  The size at which lists become cheaper than subsets is worked out from the
   lengths of the lists.
-* Sets that meet are first compared with one of them.  Those not linked to it are compared with
-  all others by scanning inverted lists, in blocks of bounded size, and only links that connect
-  something new are passed on.
+* Sets that meet are compared by scanning inverted lists, and only links that connect something
+  new are passed on.  In a group too large for one task, all are first compared with one of
+  them; only those not linked to it are compared with all others, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -243,28 +243,32 @@ def _links(full: DataFrame, percent: int) -> DataFrame:
     sizes = hopeful.select("set_key", "n", (F.floor(shared * (100 + percent) / percent + 1e-9) - F.col("n")).alias("most"))
     groups = meets.join(leads, "meet").select("lead", "set_key").distinct().join(sizes, "set_key")
     least = groups.groupBy("lead").agg(F.min("n").alias("least"))
-    groups = groups.join(least, "lead").where("most >= least").select("lead", "set_key")
-    groups = staged(groups, "groups")
+    groups = staged(groups.join(least, "lead").where("most >= least").select("lead", "set_key"), "groups")
+    groups = groups.join(groups.groupBy("lead").agg(F.count("*").alias("members"), F.min("set_key").alias("first")), "lead")
 
-    # One set of each group, and how many shingles the others have in common with it.
-    first = groups.groupBy("lead").agg(F.min("set_key").alias("set_key"), F.count("*").alias("members")).where("members > 1")
-    first = first.join(full, "set_key").select("lead", F.col("set_key").alias("first"), F.col("shingles").alias("others"), "members")
+    def compared(pairs: DataFrame, by: list[str]) -> DataFrame:
+        return pairs.join(full, "set_key").groupBy(*by).applyInPandas(lambda rows: _compare(rows, percent), "a bigint, b bigint")
+
+    found = compared(groups.where((F.col("members") > 1) & (F.col("members") <= BLOCK)).select("lead", "set_key"), ["lead"])
+
+    # The sets of a group too large for one task are compared with one of them first.
+    large = staged(groups.where(F.col("members") > BLOCK), "large-groups")
+    first = large.select("lead", "first").distinct().join(full, F.col("first") == F.col("set_key")).select("lead", F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     near = common * (100 + percent) >= percent * (F.size("shingles") + F.size("others"))
-    seen = staged(groups.join(full, "set_key").join(first, "lead").select("lead", "set_key", "first", "members", near.alias("near")), "compared")
+    seen = staged(large.join(full, "set_key").join(first, "lead").select("lead", "set_key", "first", "members", near.alias("near")), "compared")
     links = seen.where("near and set_key != first").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
 
     # Sets not linked to it meet all of their group, a block of them and a block of all at a time.
     left = seen.where("not near").groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("open_blocks"))
-    rest = seen.where("members > 2").join(left, "lead").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    rest = seen.join(left, "lead").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
 
     def dealt(rows: DataFrame, own: str, other: str, count: str, others: str) -> DataFrame:
         return rows.select("lead", "set_key", F.pmod(F.xxhash64("set_key"), F.col(count)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
 
     pairs = dealt(rest, "any", "open", "blocks", "open_blocks").unionByName(dealt(rest.where("not near"), "open", "any", "open_blocks", "blocks"))
-    pairs = pairs.distinct().join(full, "set_key").groupBy("lead", "open", "any")
-    return links.union(pairs.applyInPandas(lambda rows: _compare(rows, percent), "a bigint, b bigint"))
+    return found.union(links).union(compared(pairs.distinct(), ["lead", "open", "any"]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
