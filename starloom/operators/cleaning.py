@@ -241,6 +241,14 @@ def clean_order_lines(raw: DataFrame, customer_dim: DataFrame, products_dim: Dat
     return OrderCleaning(lines, collapsed, observations)
 
 
+def first_arrivals(raw: DataFrame, customer_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Distinct order lines that pass every check, as text, each with the day it first arrived (``load_date``)."""
+    lines = (trimmed_order_lines(raw).where(order_line_is_valid())
+             .groupBy(*ORDER_COLUMNS).agg(F.to_date(F.min("batch_hour")).alias("load_date")))
+    return (lines.join(customer_keys(customer_dim), "customerid", "left_semi")
+            .join(product_keys(products_dim), "stockcode", "left_semi").select(*ORDER_COLUMNS, "load_date"))
+
+
 def quarantine_order_lines(raw: DataFrame, customer_dim: DataFrame,
                            products_dim: DataFrame) -> DataFrame:
     """Trimmed order lines failing a check, one row per distinct trimmed line,

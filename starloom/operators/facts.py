@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_invoice_time
@@ -44,3 +44,24 @@ def merge_order_facts(stored_fact: DataFrame, lines: DataFrame) -> DataFrame:
     return (both.groupBy(*FACT_KEY)
             .agg(F.sum("quantity").alias("quantity"), F.max("invoicedate").alias("invoicedate"))
             .select(*FACT_COLUMNS))
+
+
+def fact_changes(stored_fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fact rows that each day of new lines adds or changes, beside the values they had before.
+
+    ``lines`` are typed lines not yet stored, each with its ``load_date``.  Any number of days is
+    taken at once, with the result of loading them one by one after what is stored.
+    """
+    added = (lines.withColumn("_t", parse_invoice_time("invoicedate"))
+             .groupBy(*FACT_KEY, "load_date")
+             .agg(F.sum("quantity").alias("quantity"), F.max("_t").alias("invoicedate")))
+    stored = stored_fact.select(*FACT_KEY, F.lit(None).cast("date").alias("load_date"), "quantity", "invoicedate")
+    days = Window.partitionBy(*FACT_KEY).orderBy(F.col("load_date").asc_nulls_first())
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    rows = stored.unionByName(added).select(
+        "load_date", *FACT_KEY,
+        F.when(F.count(F.lit(1)).over(earlier) == 0, "insert").otherwise("update").alias("change"),
+        F.sum("quantity").over(so_far).alias("quantity"), F.max("invoicedate").over(so_far).alias("invoicedate"),
+        F.sum("quantity").over(earlier).alias("previous_quantity"), F.max("invoicedate").over(earlier).alias("previous_invoicedate"))
+    return rows.where(F.col("load_date").isNotNull())
