@@ -15,6 +15,7 @@ from starloom.operators.customers import cancellations, match_cancellations, rep
 from starloom.operators.elasticity import price_elasticity
 from starloom.operators.quantities import suspect_quantities
 from starloom.operators.ranking import count_below
+from starloom.plans import insights
 from tests.conftest import rows
 
 OPEN = dt.date(2099, 12, 31)
@@ -148,3 +149,11 @@ def test_suspect_quantities_of_any_size(spark):
     products = spark.createDataFrame([("10001", "JAR", Decimal(1), START.date(), OPEN)], schemas.PRODUCT_HISTORY)
     got = suspect_quantities(raw, customers, products)
     assert rows(got, "quantity", "usual_quantity") == [("0250", 2.5), ("9" * 30, 2.5)]
+
+
+def test_only_cancelled_products_are_matched(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(insights.customers, "match_cancellations", lambda cancelled, fact: seen.extend([cancelled, fact]))
+    insights.cancellations_matched(spark, f"{data_dir}/sf0.001")
+    cancelled, fact = seen
+    assert fact.join(cancelled, ["stockcode", "customerid"], "left_anti").isEmpty()
