@@ -78,3 +78,11 @@ def test_top_k_dense_keeps_ties(spark):
     g = spark.createDataFrame([("x", "a", 5), ("x", "b", 5), ("x", "c", 1), ("y", "d", 2)],
                               "g string, k string, v bigint")
     assert rows(top_k_dense(g, "v", 1, by=["g"]), "k", "rank") == [("a", 1), ("b", 1), ("d", 1)]
+
+
+def test_merge_shuffles_rows_once(spark):
+    stored = spark.createDataFrame([("A", "11111", "1", 2, None)], schemas.ORDERS_FACT)
+    lines = spark.createDataFrame([("A", "11111", 3, "1/1/2025 8:00", "1")], schemas.ORDER_LINES)
+    merged = merge_order_facts(stored, lines)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.quantity for r in merged.collect()] == [5]
