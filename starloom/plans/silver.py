@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hour_of, parse_invoice_time
 from starloom.operators import cleaning
+from starloom.operators.joins import partitions_for
 from starloom.plans import layers
 
 
@@ -64,7 +65,8 @@ def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines delivered more than once, exactly as delivered."""
-    return (layers.raw_orders(spark, root)
+    raw = layers.raw_orders(spark, root)
+    return (raw.repartition(partitions_for(raw), *cleaning.ORDER_COLUMNS)
             .groupBy(*cleaning.ORDER_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("batch_hour").alias("first_arrival"),

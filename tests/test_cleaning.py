@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.operators import cleaning
+from starloom.operators import cleaning, joins
 from starloom.operators.categories import catalogue, categorize_products, product_families
+from starloom.plans import silver
 from tests.conftest import rows
 
 D1 = dt.date(2025, 1, 1)
@@ -179,3 +180,16 @@ def test_shared_invoices(spark):
     assert rows(cleaning.shared_invoices(raw)) == [("A", 2, 3)]
     silver = spark.createDataFrame([("A", "1"), ("B", "1"), ("536000", "2")], "invoiceno string, customerid string")
     assert rows(cleaning.drop_shared_invoices(silver, raw)) == [("536000", "2"), ("B", "1")]
+
+
+#: 400 order lines made up for the test: one came twice, one has an odd quantity.
+LINES = ["cast(id % 399 AS string) AS invoiceno", "'11111' AS stockcode", "if(id = 5, '100', '1') AS quantity",
+         "'1/1/2025 8:00' AS invoicedate", "'1' AS customerid", "timestamp_ntz'2025-01-01 09:00' AS batch_hour"]
+
+
+def test_more_lines_are_counted_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    spark.range(400).selectExpr(*LINES).write.parquet(f"{scratch}/order_lines.parquet")
+    repeated = silver.duplicate_lines(spark, scratch)
+    assert [(r.invoiceno, r.copies) for r in repeated.collect()] == [("0", 2)]
+    assert repeated.rdd.getNumPartitions() == 20
