@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.operators import cleaning, joins
+from starloom.operators import cleaning, joins, quantities
 from starloom.operators.categories import catalogue, categorize_products, product_families
 from starloom.plans import silver
 from tests.conftest import rows
@@ -193,3 +193,12 @@ def test_more_lines_are_counted_by_more_tasks(spark, scratch, monkeypatch):
     repeated = silver.duplicate_lines(spark, scratch)
     assert [(r.invoiceno, r.copies) for r in repeated.collect()] == [("0", 2)]
     assert repeated.rdd.getNumPartitions() == 20
+
+
+def test_more_lines_are_compared_with_medians_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    customers = spark.createDataFrame([("1",)], "customerid string")
+    products = spark.createDataFrame([("11111", dt.date(2099, 12, 31))], "stockcode string, eff_end_date date")
+    suspect = quantities.suspect_quantities(spark.range(400).selectExpr(*LINES), customers, products)
+    assert [(r.invoiceno, r.usual_quantity) for r in suspect.collect()] == [("5", 1.0)]
+    assert suspect.rdd.getNumPartitions() == 20
