@@ -1,18 +1,5 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
-from __future__ import annotations
+from starloom.session import staged
 
-from pyspark.sql import DataFrame
-
-from starloom.session import new_work_dir
-
-
-def staged(table: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    Later steps then depend on files that outlive any executor, not on a long chain of
-    shuffles, and a table that is read several times is computed once.
-    """
-    path = new_work_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["staged"]
