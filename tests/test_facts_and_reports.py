@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from starloom import schemas
 from starloom.operators import reports
-from starloom.operators.facts import fact_rows, merge_order_facts, new_lines
+from starloom.operators.facts import fact_rows, lines_by_month, merge_order_facts, new_lines
 from starloom.operators.ranking import top_k_dense
 from starloom.operators.scd import OPEN_END
 from tests.conftest import rows
@@ -86,3 +86,12 @@ def test_merge_shuffles_rows_once(spark):
     merged = merge_order_facts(stored, lines)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [r.quantity for r in merged.collect()] == [5]
+
+
+def test_lines_by_month_parses_each_time_text_once(spark):
+    times = ["1/2/2025 8:05", "1/2/2025 8:05", "01/31/2025 23:59", "2/1/2025 0:00", "2/30/2025 8:00", None]
+    months = lines_by_month(spark.createDataFrame([(t,) for t in times], "invoicedate string"))
+    assert rows(months, "month", "lines") == [(dt.date(2025, 1, 1), 3), (dt.date(2025, 2, 1), 1), (None, 2)]
+    plan = months._jdf.queryExecution().optimizedPlan().toString()
+    per_line = plan.rpartition("Aggregate")[2].partition("\n")[2]
+    assert "RLIKE" in plan and per_line and "RLIKE" not in per_line

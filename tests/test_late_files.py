@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import dimensions, sales
 from starloom.plans.warehouse import LoadStopped, Warehouse
+from starloom.sources.feeds import CUSTOMER_FEED, file_days, list_files, read_feed
 from tests.conftest import rows
 
 FEEDS = {"customer_feed": "feed_date", "product_feed": "feed_date", "order_lines": "batch_hour"}
@@ -106,3 +107,15 @@ def test_a_small_load_rewrites_only_the_parts_it_changes(spark, scratch):
     assert len(before) == 16 and sum(after[p] != before[p] for p in before) == 1
     assert warehouse.table("orders_fact").count() == 301
     assert rows(warehouse.table("orders_fact")) == rows(sales.order_fact_merge(spark, f"{scratch}/bronze"))
+
+
+def test_paths_are_worked_out_for_files_not_for_rows(spark, scratch):
+    feed = [("1", "France", dt.date(2025, 1, 1)), ("2", "Spain", dt.date(2025, 1, 1)), ("3", "Spain", dt.date(2025, 1, 2)), ("4", "Italy", None)]
+    raw = spark.createDataFrame(feed, "customerid string, country string, feed_date date").coalesce(1)
+    raw.write.parquet(f"{scratch}/a b+c/customer_feed.parquet")
+    root = f"{scratch}/a b+c"
+    listed = list_files(spark, root, CUSTOMER_FEED)
+    found = file_days(read_feed(spark, root, CUSTOMER_FEED, with_file=True), CUSTOMER_FEED, listed)
+    assert rows(found.join(listed, ["path", "length", "modified"]), "arrival", "rows") == [(dt.date(2025, 1, 1), 2), (dt.date(2025, 1, 2), 1)]
+    per_row = found._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")[2].partition("\n")[2]
+    assert "customer" in per_row and "UrlCodec" not in per_row and "url_decode" not in per_row
