@@ -51,16 +51,21 @@ def recommendations(fact: DataFrame, pairs: DataFrame, k: int = 3) -> DataFrame:
 
     A product scores by the largest share of a bought product's baskets that also hold it;
     ``because_of`` is that bought product.  Products the customer has bought are left out.
+
+    Most offers never make the first ``k``, so only scores are kept of them; the bought product is
+    looked up for the best offers alone.
     """
     def towards(bought: str, offered: str, baskets: str) -> DataFrame:
         return pairs.select(F.col(bought).alias("bought"), F.col(offered).alias("offered"), (F.col("invoices") / F.col(baskets)).alias("share"))
 
     partners = towards("stockcode_a", "stockcode_b", "baskets_a").unionByName(towards("stockcode_b", "stockcode_a", "baskets_b"))
     bought = fact.select("customerid", F.col("stockcode").alias("bought")).distinct()
-    offers = (bought.join(partners, "bought").groupBy("customerid", F.col("offered").alias("stockcode"))
-              .agg(F.min(F.struct((-F.col("share")).alias("less"), "bought")).alias("best")))
+    offers = bought.join(partners, "bought").groupBy("customerid", F.col("offered").alias("stockcode")).agg(F.max("share").alias("score"))
     known = bought.withColumnRenamed("bought", "stockcode")
-    order = Window.partitionBy("customerid").orderBy(F.asc("best.less"), F.asc("stockcode"))
-    return (offers.join(known, ["customerid", "stockcode"], "left_anti").withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .select("customerid", "rank", "stockcode", (-F.col("best.less")).alias("score"), F.col("best.bought").alias("because_of")))
+    order = Window.partitionBy("customerid").orderBy(F.desc("score"), F.asc("stockcode"))
+    best = (offers.join(known, ["customerid", "stockcode"], "left_anti").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k))
+    reasons = best.join(partners, (F.col("stockcode") == F.col("offered")) & (F.col("score") == F.col("share")))
+    own = F.expr("best.customerid <=> own.customerid AND best.bought = own.bought")
+    return (reasons.alias("best").join(bought.alias("own"), own, "left_semi").groupBy("customerid", "rank", "stockcode", "score")
+            .agg(F.min("bought").alias("because_of")))

@@ -68,6 +68,14 @@ def test_pairs_and_recommendations(spark, sales, block):
     assert rows(got, "customerid", "rank", "stockcode", "because_of") == want
 
 
+def test_recommendations_read_stored_pairs(spark, data_dir):
+    """Pairs are used in both directions and again for the reasons, so they are made once, before."""
+    found = insights.recommend_products(spark, f"{data_dir}/sf0.001")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan and "min(struct" not in plan
+    assert not found.isEmpty()
+
+
 def test_cancellations_find_the_latest_earlier_purchase(spark, sales):
     rng = random.Random(6)
     lines = [(f"C{i}", f"{10000 + rng.randrange(12)}", f"-{i % 3 + 1}", None if i % 9 == 0 else f"{i % 5 + 1}/{i % 28 + 1}/2025 9:00",
